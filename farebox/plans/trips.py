@@ -47,15 +47,20 @@ def short_trip_count(
     return count_rows(t)
 
 
+def daily_max_distance_groups(trips: DataFrame, pickup_col: str, below: float = 100) -> DataFrame:
+    """:func:`daily_max_distance` without the final sort (also runs on streams)."""
+    t = filter_threshold(trips, "trip_distance", below, inclusive=False)
+    t = t.select(pickup_day(F.col(pickup_col)).alias("pickup_day"), "trip_distance")
+    return max_by_group(t, ["pickup_day"], "trip_distance", "max_trip_distance")
+
+
 def daily_max_distance(trips: DataFrame, pickup_col: str, below: float = 100) -> DataFrame:
     """Longest trip strictly under ``below`` miles per pickup day, longest first.
 
     Output: ``pickup_day``, ``max_trip_distance``. No month filter: late and
     bogus pickup dates form their own days.
     """
-    t = filter_threshold(trips, "trip_distance", below, inclusive=False)
-    t = t.select(pickup_day(F.col(pickup_col)).alias("pickup_day"), "trip_distance")
-    return order_desc(max_by_group(t, ["pickup_day"], "trip_distance", "max_trip_distance"), "max_trip_distance")
+    return order_desc(daily_max_distance_groups(trips, pickup_col, below), "max_trip_distance")
 
 
 def _with_route(trips: DataFrame, zones: DataFrame, pickup_col: str, *cols: str) -> DataFrame:
@@ -65,15 +70,20 @@ def _with_route(trips: DataFrame, zones: DataFrame, pickup_col: str, *cols: str)
     return join_route(t, zone_labels(zones))
 
 
+def daily_route_revenue_groups(trips: DataFrame, zones: DataFrame, pickup_col: str) -> DataFrame:
+    """:func:`daily_route_revenue` without the final sort (also runs on streams)."""
+    t = _with_route(trips, zones, pickup_col, "total_amount")
+    agg = sum_by_group(t, ["pickup_date", "pickup_loc", "dropoff_loc"], {"total_amount": "total_amount"})
+    return agg.select("pickup_date", "total_amount", "pickup_loc", "dropoff_loc")
+
+
 def daily_route_revenue(trips: DataFrame, zones: DataFrame, pickup_col: str) -> DataFrame:
     """Revenue per pickup day, pickup label and drop-off label, highest first.
 
     Output: ``pickup_date``, ``total_amount``, ``pickup_loc``, ``dropoff_loc``.
     Both zones must match; groups are labels, so zones sharing a label merge.
     """
-    t = _with_route(trips, zones, pickup_col, "total_amount")
-    agg = sum_by_group(t, ["pickup_date", "pickup_loc", "dropoff_loc"], {"total_amount": "total_amount"})
-    return order_desc(agg.select("pickup_date", "total_amount", "pickup_loc", "dropoff_loc"), "total_amount")
+    return order_desc(daily_route_revenue_groups(trips, zones, pickup_col), "total_amount")
 
 
 def daily_route_tips(
@@ -90,6 +100,19 @@ def daily_route_tips(
     Output: ``pickup_date``, ``total_amount``, ``total_tip_amount``,
     ``pickup_loc``, ``dropoff_loc``.
     """
+    out = daily_route_tips_groups(trips, zones, pickup_col, pickup_label, first, last)
+    return order_desc(out, "total_tip_amount")
+
+
+def daily_route_tips_groups(
+    trips: DataFrame,
+    zones: DataFrame,
+    pickup_col: str,
+    pickup_label: str = TIPS_PICKUP_LABEL,
+    first: str | dt.date = NOV_START,
+    last: str | dt.date = NOV_END,
+) -> DataFrame:
+    """:func:`daily_route_tips` without the final sort (also runs on streams)."""
     t = filter_date_between(trips, pickup_col, first, last)
     t = _with_route(t, zones, pickup_col, "total_amount", "tip_amount")
     t = filter_label(t, "pickup_loc", pickup_label)
@@ -98,8 +121,7 @@ def daily_route_tips(
         ["pickup_date", "pickup_loc", "dropoff_loc"],
         {"total_amount": "total_amount", "total_tip_amount": "tip_amount"},
     )
-    out = agg.select("pickup_date", "total_amount", "total_tip_amount", "pickup_loc", "dropoff_loc")
-    return order_desc(out, "total_tip_amount")
+    return agg.select("pickup_date", "total_amount", "total_tip_amount", "pickup_loc", "dropoff_loc")
 
 
 def pickup_zone_daily_revenue(trips: DataFrame, zones: DataFrame, pickup_col: str) -> DataFrame:
@@ -176,8 +198,11 @@ def enrich_trips_with_zones(trips: DataFrame, zones: DataFrame, pickup_col: str)
 
 __all__ = [
     "daily_max_distance",
+    "daily_max_distance_groups",
     "daily_route_revenue",
+    "daily_route_revenue_groups",
     "daily_route_tips",
+    "daily_route_tips_groups",
     "enrich_trips_with_zones",
     "largest_tip_dropoff_zone",
     "monthly_short_trip_counts",

@@ -23,20 +23,25 @@ FROM taxi_zones
 """
 
 
+def is_nan(c: str) -> str:
+    """NaN test by the value's text: DuckDB's ``isnan`` misses some NaN encodings."""
+    return f"(lower(CAST({c} AS VARCHAR)) LIKE '%nan%')"
+
+
 def _nan(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+    return f"CASE WHEN {is_nan(c)} THEN NULL ELSE {c} END"
 
 
 def _money(c: str) -> str:
     # TRY_CAST because DuckDB may evaluate the cast before the NaN guard.
-    return f"CAST(SUM(CASE WHEN isnan({c}) THEN NULL ELSE TRY_CAST({c} AS DECIMAL(18,2)) END) AS DOUBLE)"
+    return f"CAST(SUM(CASE WHEN {is_nan(c)} THEN NULL ELSE TRY_CAST({c} AS DECIMAL(18,2)) END) AS DOUBLE)"
 
 
 def _short_trip_count(table: str, ts: str) -> str:
     return f"""
 SELECT COUNT(*) AS count
 FROM {table}
-WHERE trip_distance <= 1 AND NOT isnan(trip_distance)
+WHERE trip_distance <= 1 AND NOT {is_nan('trip_distance')}
   AND {ts} >= TIMESTAMP '2025-11-01 00:00:00' AND {ts} < TIMESTAMP '2025-12-01 00:00:00'
 """
 
@@ -45,7 +50,7 @@ def _daily_max_distance(table: str, ts: str) -> str:
     return f"""
 SELECT CAST({ts} AS DATE) AS pickup_day, MAX(trip_distance) AS max_trip_distance
 FROM {table}
-WHERE trip_distance < 100 AND NOT isnan(trip_distance)
+WHERE trip_distance < 100 AND NOT {is_nan('trip_distance')}
 GROUP BY 1
 ORDER BY max_trip_distance DESC NULLS FIRST
 """
@@ -145,9 +150,29 @@ GROUP BY 1, 2
 ORDER BY total_amount DESC NULLS FIRST
 """
 
-MONTHLY_SHORT_TRIP_COUNTS_SQL = """
+MONTHLY_SHORT_TRIP_COUNTS_SQL = f"""
 SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, COUNT(*) AS count
 FROM yellow_trips
-WHERE trip_distance <= 1 AND NOT isnan(trip_distance)
+WHERE trip_distance <= 1 AND NOT {is_nan('trip_distance')}
 GROUP BY 1
 """
+
+_GREEN_COLUMNS = (
+    "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag", "RatecodeID",
+    "PULocationID", "DOLocationID", "passenger_count", "trip_distance", "fare_amount", "extra", "mta_tax",
+    "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount", "payment_type",
+    "trip_type", "congestion_surcharge", "source_file",
+)
+_GREEN_DOUBLES = ("trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+                  "improvement_surcharge", "total_amount", "congestion_surcharge")
+
+ENRICH_TRIPS_WITH_ZONES_SQL = f"""
+WITH z AS ({ZONE_LABELS_SQL})
+SELECT {", ".join(f"{_nan('t.' + c)} AS {c}" if c in _GREEN_DOUBLES else "t." + c for c in _GREEN_COLUMNS)},
+       CAST(t.lpep_pickup_datetime AS DATE) AS pickup_date,
+       zpu.label AS pickup_loc,
+       zdo.label AS dropoff_loc
+FROM green_trips t
+JOIN z zpu ON t.PULocationID = zpu.LocationID
+JOIN z zdo ON t.DOLocationID = zdo.LocationID
+"""
