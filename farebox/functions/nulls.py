@@ -35,9 +35,26 @@ NULL_TOKENS = (
 )
 
 
+_TOKEN_COLUMNS: dict[tuple[int, tuple[str, ...]], list[Column]] = {}
+
+
+def _token_columns(tokens: tuple[str, ...]) -> list[Column]:
+    """Literal columns for the tokens, made once per Spark context and reused.
+
+    Building a plan with many columns would otherwise create the same
+    literals again for every column, one JVM round trip each.
+    """
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), tokens)
+    if key not in _TOKEN_COLUMNS:
+        _TOKEN_COLUMNS[key] = [F.lit(t) for t in tokens]
+    return _TOKEN_COLUMNS[key]
+
+
 def null_if_token(c: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """The text, or NULL when it is one of the null tokens (exact match)."""
-    return F.when(~c.isin(*tokens), c)
+    return F.when(~c.isin(*_token_columns(tokens)), c)
 
 
 def nan_to_null(c: Column) -> Column:

@@ -43,7 +43,8 @@ def join_zone(trips: DataFrame, labels: DataFrame, key: str, label_name: str, ch
     role first, so the same lookup can join twice without ambiguity.
     """
     side = labels.select(F.col("LocationID").alias(f"_{label_name}_id"), F.col("label").alias(label_name))
-    side = broadcast_checked(side) if checked else side
+    if checked:
+        side = broadcast_checked(side)
     return trips.join(side, trips[key] == side[f"_{label_name}_id"], "inner").drop(f"_{label_name}_id")
 
 
@@ -53,6 +54,11 @@ def join_route(
     pickup_key: str = "PULocationID",
     dropoff_key: str = "DOLocationID",
 ) -> DataFrame:
-    """Join the zone dimension twice, as pickup and as drop-off; both must match."""
-    out = join_zone(trips, labels, pickup_key, "pickup_loc")
-    return join_zone(out, labels, dropoff_key, "dropoff_loc")
+    """Join the zone dimension twice, as pickup and as drop-off; both must match.
+
+    The dimension's size is checked once for both roles.
+    """
+    n = labels.limit(MAX_BROADCAST_ROWS + 1).count()
+    small = n <= MAX_BROADCAST_ROWS
+    out = join_zone(trips, F.broadcast(labels) if small else labels, pickup_key, "pickup_loc", checked=False)
+    return join_zone(out, F.broadcast(labels) if small else labels, dropoff_key, "dropoff_loc", checked=False)

@@ -44,8 +44,6 @@ MAX_SPLITS_ON_DRIVER = 200_000
 MAX_HEADER_GROUPS = 256
 
 INTEGER_TEXT = r"^[+-]?\d+(\.0*)?$"
-WHOLE_TEXT = r"^[+-]?\d+$"
-NUMBER_TEXT = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$"
 QUOTED_FIELD = r'"(?:[^"]|"")*"'
 
 
@@ -216,50 +214,65 @@ def _kind(dtype: T.DataType) -> str | None:
     return None
 
 
-def _valid(v: Column, kind: str) -> Column:
+INF_WORDS = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+
+
+def typed_value(v: Column, kind: str) -> Column:
+    """``v`` typed as ``kind``, or NULL when it is not valid for it.
+
+    Cheap built-ins first: ``translate`` screens the characters and
+    ``try_cast`` does the conversion; the regular expression only runs for
+    integers written with a point (``1.0``).
+    """
     if kind == "integer":
+        plain = F.translate(v, "0123456789+-", "") == F.lit("")
         whole = F.regexp_extract(v, r"^([+-]?\d+)", 1).try_cast("long")
-        return v.rlike(INTEGER_TEXT) & whole.isNotNull()
+        return F.when(plain, v.try_cast("long")).when(v.rlike(INTEGER_TEXT), whole)
     if kind == "number":
-        return v.rlike(NUMBER_TEXT)
-    return parse_timestamp_ntz(v).isNotNull()
-
-
-def _typed(v: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.LongType):
-        return F.regexp_extract(v, r"^([+-]?\d+)", 1).try_cast("long")
-    if isinstance(dtype, T.DoubleType):
-        return v.try_cast("double")
-    if isinstance(dtype, T.TimestampNTZType):
+        ok = (F.translate(v, "0123456789+-.eE", "") == F.lit("")) | F.lower(v).isin(*INF_WORDS)
+        return F.when(ok, v.try_cast("double"))
+    if kind == "timestamp":
         return parse_timestamp_ntz(v)
     return v
 
 
+def _kind_of_type(dtype: T.DataType) -> str:
+    return _kind(dtype) or "string"
+
+
 @dataclass
 class ParsedLines:
     """Data lines split into header-named text fields, with their first problem."""
 
-    df: DataFrame  # file_path, file_name, line_no, line, data_no, rows_before, gid, problem, column_name, v_<i>
+    df: DataFrame  # file_path, file_name, line_no, line, data_no, rows_before, gid, problem, column_name, _v<i>, _y<i>
     columns: list[str]  # output column names, in header order of first appearance
     groups: list[HeaderGroup]
     files: list[tuple[str, str, int]]
+    typed: dict[str, T.DataType]  # declared columns with a typed ``_y<i>`` value
 
     def value(self, name: str) -> Column:
+        """The column's text, null markers read as NULL."""
         return F.col(f"_v{self.columns.index(name)}")
 
+    def typed_value(self, name: str) -> Column:
+        """The declared column typed by its profile (NULL when invalid)."""
+        return F.col(f"_y{self.columns.index(name)}")
+
 
 def parse_lines(numbered: NumberedLines) -> ParsedLines:
-    """Split the data lines into fields by header and find each line's first problem.
+    """Split the data lines into fields by header, type them and find each
+    line's first problem.
 
     The problem is ``field_count`` when the line's field count differs from
     its header's; else ``integer``, ``number`` or ``timestamp`` for the first
     declared column, in header order, whose value is neither a null marker
     nor valid for its type. Undeclared and string columns never fail.
 
-    Fields are parsed by position on the scan side, before the positions are
-    joined, and the checks of every header group are computed there too; after
-    the join only small ``CASE gid`` choices remain. This keeps filters on the
-    result from dragging the parse into the join condition.
+    Fields are parsed and typed by position on the scan side, before the
+    positions are joined, and the verdict of every header group is computed
+    there too; after the join only small ``CASE gid`` choices remain. This
+    keeps filters on the result from dragging the parse into the join
+    condition, and types every value once.
     """
     groups = numbered.groups
     width = max(len(g.columns) for g in groups)
@@ -281,17 +294,16 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
     t = t.select(*scan_cols, "_fc",
                  *[null_if_token(F.col("_p").getField(f"_c{j}")).alias(fields[j]) for j in range(width)])
 
-    # One validity flag per (position, kind) that some group declares.
-    needed: dict[tuple[int, str], str] = {}
+    # One typed value per (position, kind) that some group declares.
+    typed_at: dict[tuple[int, str], str] = {}
     for g in groups:
         for pos, name in enumerate(g.columns):
             dtype = g.profile.declared(name)
             kind = _kind(dtype) if dtype is not None else None
             if kind:
-                needed.setdefault((pos, kind), f"_bad{len(needed)}")
-    flags = [(F.col(fields[pos]).isNotNull() & ~_valid(F.col(fields[pos]), kind)).alias(flag)
-             for (pos, kind), flag in needed.items()]
-    t = t.select(*scan_cols, "_fc", *fields, *flags)
+                typed_at.setdefault((pos, kind), f"_t{len(typed_at)}")
+    typed_cols = [typed_value(F.col(fields[pos]), kind).alias(name) for (pos, kind), name in typed_at.items()]
+    t = t.select(*scan_cols, "_fc", *fields, *typed_cols)
 
     verdicts = []
     for g in groups:
@@ -303,13 +315,14 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
             kind = _kind(dtype) if dtype is not None else None
             if kind is None:
                 continue
-            bad = F.col(needed[(pos, kind)])
+            bad = F.col(fields[pos]).isNotNull() & F.col(typed_at[(pos, kind)]).isNull()
             g_problem = g_problem.when(bad, F.lit(kind))
             g_column = g_column.when(bad, F.lit(name))
         verdicts += [g_problem.alias(f"_problem{g.gid}"), g_column.alias(f"_column{g.gid}")]
-    t = t.select(*scan_cols, *fields, *verdicts)
+    typed_names = list(typed_at.values())
+    t = t.select(*scan_cols, *fields, *typed_names, *verdicts)
 
-    extra = fields + [f"_problem{g.gid}" for g in groups] + [f"_column{g.gid}" for g in groups]
+    extra = fields + typed_names + [f"_problem{g.gid}" for g in groups] + [f"_column{g.gid}" for g in groups]
     df = attach_positions(t, numbered.offsets, *extra).where(F.col("data_no").isNotNull())
 
     def by_group(pick):
@@ -325,11 +338,26 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
         by_group(lambda g, n=name: F.col(fields[g.columns.index(n)]) if n in g.columns else None).alias(f"_v{i}")
         for i, name in enumerate(columns)
     ]
+    # A declared column gets one typed value when every group declares it alike.
+    typed: dict[str, T.DataType] = {}
+    typed_values = []
+    for i, name in enumerate(columns):
+        decl = {g.profile.declared(name) for g in groups if name in g.columns}
+        if len(decl) != 1 or None in decl:
+            continue
+        dtype = decl.pop()
+        kind = _kind(dtype)
+        if kind is None:
+            continue
+        typed[name] = dtype
+        typed_values.append(by_group(
+            lambda g, n=name, k=kind: F.col(typed_at[(g.columns.index(n), k)]) if n in g.columns else None
+        ).alias(f"_y{i}"))
     problem = by_group(lambda g: F.col(f"_problem{g.gid}")).alias("problem")
     column_name = by_group(lambda g: F.col(f"_column{g.gid}")).alias("column_name")
     base = ["file_path", "file_name", "line_no", "line", "data_no", "rows_before", "gid"]
-    df = df.select(*base, *values, problem, column_name)
-    return ParsedLines(df, columns, groups, numbered.files)
+    df = df.select(*base, *values, *typed_values, problem, column_name)
+    return ParsedLines(df, columns, groups, numbered.files, typed)
 
 
 def infer_undeclared(parsed: ParsedLines, profile: Profile) -> dict[str, T.DataType]:
@@ -345,10 +373,11 @@ def infer_undeclared(parsed: ParsedLines, profile: Profile) -> dict[str, T.DataT
     aggs = []
     for i, c in enumerate(undeclared):
         v = parsed.value(c)
+        whole = (F.translate(v, "0123456789+-", "") == F.lit("")) & v.try_cast("long").isNotNull()
         aggs += [
             F.count(v).alias(f"n{i}"),
-            F.bool_and(v.isNull() | v.rlike(WHOLE_TEXT)).alias(f"w{i}"),
-            F.bool_and(v.isNull() | v.rlike(NUMBER_TEXT)).alias(f"d{i}"),
+            F.bool_and(v.isNull() | whole).alias(f"w{i}"),
+            F.bool_and(v.isNull() | typed_value(v, "number").isNotNull()).alias(f"d{i}"),
         ]
     row = parsed.df.agg(*aggs).collect()[0]
     out: dict[str, T.DataType] = {}
@@ -412,8 +441,12 @@ def typed_rows(
         index = guard_problems(index)
     cols.append(index.alias("index"))
     for name in parsed.columns:
-        dtype = profile.declared(name) or inferred[name]
-        cols.append(_typed(parsed.value(name), dtype).alias(name))
+        if name in parsed.typed:
+            cols.append(parsed.typed_value(name).alias(name))
+        elif profile.declared(name) is not None:
+            cols.append(parsed.value(name).alias(name))
+        else:
+            cols.append(typed_value(parsed.value(name), _kind_of_type(inferred[name])).alias(name))
     return df.select(*cols)
 
 
