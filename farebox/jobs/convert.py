@@ -10,11 +10,12 @@ from farebox.sources.csv import read_typed_csv, trip_month_path
 def convert_csv_to_parquet(spark: SparkSession, csv_path: str, out: str, batch_rows: int = 1_000_000) -> DataFrame:
     """Parse CSV files by the load rules and write them as a Parquet folder.
 
-    A rerun replaces the folder. The parse is checked inside the write job;
-    Spark removes the folder's old files only when the job commits, so a failed
-    parse leaves the folder as it was. Returns the folder read back.
+    A rerun replaces the folder. An overwrite empties the folder when the
+    write starts, so the whole input is checked first (one parse pass) and a
+    bad line stops the job before the folder is touched. Returns the folder
+    read back.
     """
-    df = read_typed_csv(spark, csv_path)
+    df = read_typed_csv(spark, csv_path, on_problem="check")
     df.write.mode("overwrite").option("maxRecordsPerFile", batch_rows).parquet(out)
     return spark.read.parquet(out)
 

@@ -416,18 +416,25 @@ def typed_rows(
 
     ``index_scope`` ``all`` numbers rows across the files in file-name order,
     ``file`` restarts at 0 in each file. ``on_problem`` ``fail`` raises at
-    the first bad line, ``skip`` leaves bad lines out (see
+    the first bad line while the rows are computed, ``check`` first runs one
+    pass over the input and raises :class:`CsvLoadError` before any row is
+    produced, ``skip`` leaves bad lines out (see
     :func:`farebox.jobs.validate.find_bad_lines` to list them).
     """
     missing = [c for c in profile.timestamps if c not in parsed.columns]
     if missing:
         raise CsvLoadError(f"timestamp columns {missing} are not in the header")
+    if on_problem == "check":
+        bad = first_problem(parsed)
+        if bad is not None:
+            raise CsvLoadError(f"bad CSV line {bad.file_name}:{bad.line_no}: {bad.problem} {bad.column_name or ''}")
+        on_problem = "fail"
     inferred = infer_undeclared(parsed, profile)
     df = parsed.df
     if on_problem == "skip":
         df = df.where(F.col("problem").isNull())
     elif on_problem != "fail":
-        raise ValueError("on_problem must be 'fail' or 'skip'")
+        raise ValueError("on_problem must be 'fail', 'check' or 'skip'")
     if index_scope == "all":
         index = F.col("rows_before") + F.col("data_no")
     elif index_scope == "file":
@@ -450,6 +457,16 @@ def typed_rows(
     return df.select(*cols)
 
 
+def first_problem(parsed: ParsedLines):
+    """The first bad data line (file order) as a Row, or None when all load.
+
+    One aggregate over the parsed lines; no rows are written or collected.
+    """
+    bad = F.when(F.col("problem").isNotNull(), F.struct("file_name", "line_no", "problem", "column_name"))
+    order = F.when(F.col("problem").isNotNull(), F.struct("file_name", "line_no"))
+    return parsed.df.agg(F.min_by(bad, order).alias("first")).collect()[0]["first"]
+
+
 def read_typed_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
