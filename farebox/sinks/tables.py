@@ -61,6 +61,8 @@ def replace_table(
         raise
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+    # The new table lives where the old one did; drop cached file listings.
+    spark.catalog.refreshTable(name)
 
 
 def create_empty_table(df: DataFrame, name: str, partition_by: list[str] | None = None,

@@ -46,6 +46,16 @@ def run_complete(result: DataFrame, table: str, checkpoint: str, available_now:
     return writer.start()
 
 
+def read_result(spark: SparkSession, table: str) -> DataFrame:
+    """The current result table.
+
+    The stream replaces the table from its own session, so the caller's
+    session refreshes its cached file listing before reading.
+    """
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def _zones(spark: SparkSession, zones_path: str) -> DataFrame:
     return spark.read.parquet(zones_path)
 
