@@ -44,7 +44,7 @@ MAX_SPLITS_ON_DRIVER = 200_000
 MAX_HEADER_GROUPS = 256
 
 INTEGER_TEXT = r"^[+-]?\d+(\.0*)?$"
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+QUOTED_FIELD = r'"[^"]*"'
 
 
 class CsvLoadError(ValueError):
@@ -198,10 +198,19 @@ def number_lines(
     return NumberedLines(t, offsets, sorted(groups.values(), key=lambda g: g.gid), files)
 
 
+def _commas(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+
+
 def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside quotes not counted."""
+    """Number of comma-separated fields, commas inside quotes not counted.
+
+    Lines without a quote count commas with a plain replace; quoted spans
+    (a doubled quote splits into two spans, which changes nothing) are cut
+    out first otherwise.
+    """
     bare = F.regexp_replace(line, QUOTED_FIELD, "")
-    return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + F.lit(1)
+    return F.when(line.contains('"'), _commas(bare)).otherwise(_commas(line)) + F.lit(1)
 
 
 def _kind(dtype: T.DataType) -> str | None:
@@ -214,23 +223,19 @@ def _kind(dtype: T.DataType) -> str | None:
     return None
 
 
-INF_WORDS = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
-
-
 def typed_value(v: Column, kind: str) -> Column:
     """``v`` typed as ``kind``, or NULL when it is not valid for it.
 
-    Cheap built-ins first: ``translate`` screens the characters and
-    ``try_cast`` does the conversion; the regular expression only runs for
-    integers written with a point (``1.0``).
+    ``try_cast`` does the work; the regular expression only runs for
+    integers written with a point (``1.0``), and number texts that Java would
+    read with a type suffix (``1d``, ``1f``) are refused.
     """
     if kind == "integer":
-        plain = F.translate(v, "0123456789+-", "") == F.lit("")
         whole = F.regexp_extract(v, r"^([+-]?\d+)", 1).try_cast("long")
-        return F.when(plain, v.try_cast("long")).when(v.rlike(INTEGER_TEXT), whole)
+        return F.coalesce(v.try_cast("long"), F.when(v.rlike(INTEGER_TEXT), whole))
     if kind == "number":
-        ok = (F.translate(v, "0123456789+-.eE", "") == F.lit("")) | F.lower(v).isin(*INF_WORDS)
-        return F.when(ok, v.try_cast("double"))
+        suffixed = v.endswith("d") | v.endswith("D") | v.endswith("f") | v.endswith("F")
+        return F.when(~suffixed, v.try_cast("double"))
     if kind == "timestamp":
         return parse_timestamp_ntz(v)
     return v
@@ -326,6 +331,9 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
     df = attach_positions(t, numbered.offsets, *extra).where(F.col("data_no").isNotNull())
 
     def by_group(pick):
+        if len(groups) == 1:
+            v = pick(groups[0])
+            return v if v is not None else F.lit(None).cast("string")
         expr = None
         for g in groups:
             v = pick(g)
