@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import trips as q
+from farebox.plans.quality import trip_file_quality as file_quality
 from farebox.sinks.tables import replace_table
 from farebox.session import run_database
 from farebox.sources.parquet import read_parquet
@@ -116,3 +117,9 @@ def enrich_trips_with_zones(spark: SparkSession, tables_dir: str, table: str | N
     df = q.enrich_trips_with_zones(_green(spark, tables_dir), _zones(spark, tables_dir), GREEN_PICKUP)
     replace_table(df, table)
     return spark.table(table)
+
+
+def trip_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dirt counts per delivered yellow trip file."""
+    return file_quality(_yellow(spark, tables_dir), _zones(spark, tables_dir), YELLOW_PICKUP,
+                        "tpep_dropoff_datetime")

@@ -176,3 +176,29 @@ FROM green_trips t
 JOIN z zpu ON t.PULocationID = zpu.LocationID
 JOIN z zdo ON t.DOLocationID = zdo.LocationID
 """
+
+TRIP_FILE_QUALITY_SQL = f"""
+WITH g AS (SELECT *, COUNT(*) AS n FROM yellow_trips GROUP BY ALL),
+f AS (
+  SELECT g.*,
+         CAST(regexp_extract(source_file, '_tripdata_(\\d{{4}}-\\d{{2}})', 1) || '-01' AS TIMESTAMP) AS start,
+         zpu.LocationID AS pu_zone, zdo.LocationID AS do_zone
+  FROM g
+  LEFT JOIN (SELECT DISTINCT LocationID FROM taxi_zones) zpu ON g.PULocationID = zpu.LocationID
+  LEFT JOIN (SELECT DISTINCT LocationID FROM taxi_zones) zdo ON g.DOLocationID = zdo.LocationID
+)
+SELECT source_file,
+       CAST(SUM(n) AS BIGINT) AS rows,
+       CAST(SUM(n - 1) AS BIGINT) AS repeated_rows,
+       CAST(SUM(CASE WHEN tpep_pickup_datetime < start OR tpep_pickup_datetime >= start + INTERVAL 1 MONTH
+                     THEN n ELSE 0 END) AS BIGINT) AS outside_file_month,
+       CAST(SUM(CASE WHEN tpep_dropoff_datetime <= tpep_pickup_datetime THEN n ELSE 0 END) AS BIGINT)
+         AS dropoff_not_after_pickup,
+       CAST(SUM(CASE WHEN {is_nan('trip_distance')} OR trip_distance <= 0 THEN n ELSE 0 END) AS BIGINT)
+         AS bad_distance,
+       CAST(SUM(CASE WHEN NOT {is_nan('total_amount')} AND total_amount < 0 THEN n ELSE 0 END) AS BIGINT)
+         AS refunds,
+       CAST(SUM(CASE WHEN pu_zone IS NULL OR do_zone IS NULL THEN n ELSE 0 END) AS BIGINT) AS unknown_zone
+FROM f
+GROUP BY source_file
+"""

@@ -1,7 +1,8 @@
 """Hand-worked edge cases of the trip questions, with exact row order.
 
-The nine trips and four zones are made up for this test; each row exercises
-one rule (bounds, shared labels, NULL zone names, NULL sums sorting first).
+The trips and zones are made up for these tests; each row exercises one
+rule (bounds, shared labels, NULL zone names, NULL sums sorting first,
+repeated and dirty rows).
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import datetime as dt
 import pytest
 
 from farebox.plans import trips as q
+from farebox.plans.quality import trip_file_quality
 
 P = "lpep_pickup_datetime"
 
@@ -136,3 +138,22 @@ def test_monthly_counts_by_pickup_month(spark):
     t = spark.createDataFrame(rows, f"{P} timestamp_ntz, trip_distance double")
     got = sorted(tuple(r) for r in q.monthly_short_trip_counts(t, P).collect())
     assert got == [("2009-01", 1), ("2025-10", 1), ("2025-11", 1)]
+
+
+def test_trip_file_quality_counts(spark, zones):
+    f9, f10 = "yellow_tripdata_2025-09.parquet", "yellow_tripdata_2025-10.parquet"
+    rows = [
+        (ts("2025-09-02 10:00:00"), ts("2025-09-02 10:20:00"), 1, 2, 1.0, 10.0, f9),
+        (ts("2025-09-02 10:00:00"), ts("2025-09-02 10:20:00"), 1, 2, 1.0, 10.0, f9),
+        (ts("2025-09-02 10:00:00"), ts("2025-09-02 10:20:00"), 1, 2, 1.0, 10.0, f9),
+        (ts("2025-08-31 23:00:00"), ts("2025-08-31 22:00:00"), 1, 99, 0.0, -5.0, f9),
+        (ts("2025-10-01 00:00:00"), ts("2025-10-01 00:00:00"), None, 2, float("nan"), float("nan"), f9),
+        (ts("2025-10-31 23:59:59"), ts("2025-11-01 00:10:00"), 3, 4, -1.0, 7.0, f10),
+        (ts("2025-09-02 10:00:00"), ts("2025-09-02 10:20:00"), 1, 2, 1.0, 10.0, f10),
+    ]
+    schema = ("tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, PULocationID long, "
+              "DOLocationID long, trip_distance double, total_amount double, source_file string")
+    t = spark.createDataFrame(rows, schema)
+    got = sorted(tuple(r) for r in trip_file_quality(t, zones, "tpep_pickup_datetime",
+                                                     "tpep_dropoff_datetime").collect())
+    assert got == [(f9, 5, 2, 2, 2, 2, 1, 2), (f10, 2, 0, 1, 0, 1, 0, 0)]
