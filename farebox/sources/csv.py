@@ -37,8 +37,8 @@ from farebox.functions.scalar import parse_timestamp_ntz
 from farebox.operators.joins import broadcast_checked
 from farebox.profiles import Profile, choose_profile
 
-# Split offsets are collected to the driver up to this many splits (one row
-# each); beyond it they are checkpointed to the shared checkpoint folder.
+# Split offsets are computed on the driver up to this many splits (one small
+# row each); beyond it they are checkpointed and computed on the cluster.
 MAX_SPLITS_ON_DRIVER = 200_000
 # Distinct (profile, header) combinations one read may hold.
 MAX_HEADER_GROUPS = 256
@@ -109,18 +109,6 @@ def scan_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     )
 
 
-def _materialize_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """A frame's rows held without recomputing its lineage.
-
-    Up to ``max_rows`` rows come to the driver as a local relation; a larger
-    frame is checkpointed to the shared checkpoint folder instead.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return df.sparkSession.createDataFrame(rows, df.schema)
-    return df.checkpoint(eager=True)
-
-
 def _parse_header(text: str) -> tuple[str, ...]:
     return tuple(next(csv.reader(io.StringIO(text))))
 
@@ -153,8 +141,79 @@ def number_lines(
         F.min("_nb").alias("nb0"),
         F.min_by("line", "_mid").alias("first_line"),
     )
-    splits = _materialize_small(splits, MAX_SPLITS_ON_DRIVER)
+    rows = splits.limit(MAX_SPLITS_ON_DRIVER + 1).collect()
+    if len(rows) <= MAX_SPLITS_ON_DRIVER:
+        return _offsets_on_driver(spark, t, rows, profile_for)
+    return _offsets_on_cluster(spark, t, splits.checkpoint(eager=True), profile_for)
+
+
+OFFSET_SCHEMA = ("file_path string, block_start long, mid0 long, nb0 long, lines_before long, "
+                 "nb_before long, gid int, rows_before long")
+
+
+def _group_files(file_rows, profile_for: Callable[[str], Profile]):
+    """Header groups and per-file offsets from one row per file in file-name order.
+
+    Each row has ``file_path``, ``file_name``, ``n_nb`` (non-blank lines),
+    ``header`` (line 0), ``first_nb`` and ``first_mid`` (ids of the first
+    non-blank line and of line 0, equal when line 0 holds the header).
+    """
+    groups: dict[tuple[str, tuple[str, ...]], HeaderGroup] = {}
+    files: list[tuple[str, str, int]] = []
+    per_file: dict[str, tuple[int, int]] = {}
+    rows_before = 0
+    for r in file_rows:
+        if r["n_nb"] == 0 or not r["header"] or r["first_nb"] is None or r["first_nb"] != r["first_mid"]:
+            raise CsvLoadError(f"{r['file_name']}: no header on line 0")
+        profile = profile_for(r["file_name"])
+        cols = _parse_header(r["header"])
+        key = (profile.name, cols)
+        if key not in groups:
+            if len(groups) >= MAX_HEADER_GROUPS:
+                raise CsvLoadError(f"more than {MAX_HEADER_GROUPS} different headers in one read")
+            groups[key] = HeaderGroup(len(groups), profile, cols)
+        gid = groups[key].gid
+        files.append((r["file_path"], r["file_name"], gid))
+        per_file[r["file_path"]] = (gid, rows_before)
+        rows_before += r["n_nb"] - 1
+    return sorted(groups.values(), key=lambda g: g.gid), files, per_file
+
 
+def _offsets_on_driver(spark: SparkSession, t: DataFrame, rows, profile_for) -> NumberedLines:
+    """Offsets from a split table small enough to hold on the driver.
+
+    Prefix sums over at most :data:`MAX_SPLITS_ON_DRIVER` rows are plain
+    Python; the result is broadcast with its size known, so no extra jobs run.
+    """
+    by_file: dict[str, list] = {}
+    for r in rows:
+        by_file.setdefault(r.file_path, []).append(r)
+    file_rows = []
+    offsets = []
+    for path, splits in by_file.items():
+        splits.sort(key=lambda r: r.block_start)
+        first = splits[0]
+        file_rows.append({"file_path": path, "file_name": first.file_name, "n_nb": sum(r.n_nb for r in splits),
+                          "header": first.first_line, "first_nb": first.nb0, "first_mid": first.mid0})
+    file_rows.sort(key=lambda r: (r["file_name"], r["file_path"]))
+    groups, files, per_file = _group_files(file_rows, profile_for)
+    for path, splits in by_file.items():
+        gid, rows_before = per_file[path]
+        lines_before = nb_before = 0
+        for r in splits:
+            offsets.append((path, r.block_start, r.mid0, r.nb0, lines_before, nb_before, gid, rows_before))
+            lines_before += r.n_all
+            nb_before += r.n_nb
+    offsets_df = F.broadcast(spark.createDataFrame(offsets, OFFSET_SCHEMA))
+    return NumberedLines(t, offsets_df, groups, files)
+
+
+def _offsets_on_cluster(spark: SparkSession, t: DataFrame, splits: DataFrame, profile_for) -> NumberedLines:
+    """Offsets for inputs with more splits than the driver should hold.
+
+    ``splits`` is checkpointed; prefix sums run as windows per file, and the
+    offsets join the lines as a broadcast when their size allows.
+    """
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
         "*",
@@ -168,34 +227,16 @@ def number_lines(
         F.min_by("mid0", "block_start").alias("first_mid"),
     )
     # One row per input file, the same listing Spark keeps on the driver.
-    file_rows = sorted(per_file.collect(), key=lambda r: (r.file_name, r.file_path))
-
-    groups: dict[tuple[str, tuple[str, ...]], HeaderGroup] = {}
-    files: list[tuple[str, str, int]] = []
-    file_info = []
-    rows_before = 0
-    for r in file_rows:
-        if r.n_nb == 0 or r.header is None or r.header == "" or r.first_nb is None or r.first_nb != r.first_mid:
-            raise CsvLoadError(f"{r.file_name}: no header on line 0")
-        profile = profile_for(r.file_name)
-        cols = _parse_header(r.header)
-        key = (profile.name, cols)
-        if key not in groups:
-            if len(groups) >= MAX_HEADER_GROUPS:
-                raise CsvLoadError(f"more than {MAX_HEADER_GROUPS} different headers in one read")
-            groups[key] = HeaderGroup(len(groups), profile, cols)
-        gid = groups[key].gid
-        files.append((r.file_path, r.file_name, gid))
-        file_info.append((r.file_path, gid, rows_before))
-        rows_before += r.n_nb - 1
-
-    file_df = broadcast_checked(
-        spark.createDataFrame(file_info, "file_path string, gid int, rows_before long"))
+    file_rows = sorted((r.asDict() for r in per_file.collect()), key=lambda r: (r["file_name"], r["file_path"]))
+    groups, files, per_file_info = _group_files(file_rows, profile_for)
+    file_df = F.broadcast(spark.createDataFrame(
+        [(p, gid, before) for p, (gid, before) in per_file_info.items()],
+        "file_path string, gid int, rows_before long"))
     offsets = splits.join(file_df, "file_path").select(
         "file_path", "block_start", "mid0", "nb0", "lines_before", "nb_before", "gid", "rows_before"
     )
-    offsets = broadcast_checked(offsets)
-    return NumberedLines(t, offsets, sorted(groups.values(), key=lambda g: g.gid), files)
+    offsets = broadcast_checked(offsets.checkpoint(eager=True))
+    return NumberedLines(t, offsets, groups, files)
 
 
 def _commas(text: Column) -> Column:

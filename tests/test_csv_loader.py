@@ -249,3 +249,22 @@ def test_convert_keeps_types_and_a_failed_parse_keeps_the_folder(spark, scratch)
         convert_csv_to_parquet(spark, bad, out)
     assert spark.read.parquet(out).count() == 4
     assert spark.read.parquet(out).agg(F.max("index")).collect()[0][0] == 3
+
+
+def test_index_is_exact_when_offsets_are_computed_on_the_cluster(spark, scratch, monkeypatch):
+    import farebox.sources.csv as csv_source
+
+    monkeypatch.setattr(csv_source, "MAX_SPLITS_ON_DRIVER", 2)
+    lines_a = [HEADER] + [row(i) if i % 5 else "" for i in range(1, 300)]
+    lines_b = [HEADER] + [row(i) for i in range(500, 700)]
+    write(scratch, "yellow_tripdata_2021-02_000.csv", lines_a)
+    write(scratch, "yellow_tripdata_2021-02_001.csv", lines_b)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_typed_csv(spark, os.path.join(scratch, "yellow_tripdata_2021-02*"))
+        got = [(r["index"], r.trip_distance) for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = [float(f"{i}.5") for i in range(1, 300) if i % 5] + [float(f"{i}.5") for i in range(500, 700)]
+    assert sorted(got) == list(enumerate(want))
