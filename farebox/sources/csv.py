@@ -75,6 +75,7 @@ class NumberedLines:
     offsets: DataFrame  # one row per split, marked for broadcast when small
     groups: list[HeaderGroup]
     files: list[tuple[str, str, int]]  # (file_path, file_name, gid) in file-name order
+    data_rows: int = 0  # data rows of all files together
 
     @property
     def lines(self) -> DataFrame:
@@ -176,7 +177,7 @@ def _group_files(file_rows, profile_for: Callable[[str], Profile]):
         files.append((r["file_path"], r["file_name"], gid))
         per_file[r["file_path"]] = (gid, rows_before)
         rows_before += r["n_nb"] - 1
-    return sorted(groups.values(), key=lambda g: g.gid), files, per_file
+    return sorted(groups.values(), key=lambda g: g.gid), files, per_file, rows_before
 
 
 def _offsets_on_driver(spark: SparkSession, t: DataFrame, rows, profile_for) -> NumberedLines:
@@ -196,7 +197,7 @@ def _offsets_on_driver(spark: SparkSession, t: DataFrame, rows, profile_for) ->
         file_rows.append({"file_path": path, "file_name": first.file_name, "n_nb": sum(r.n_nb for r in splits),
                           "header": first.first_line, "first_nb": first.nb0, "first_mid": first.mid0})
     file_rows.sort(key=lambda r: (r["file_name"], r["file_path"]))
-    groups, files, per_file = _group_files(file_rows, profile_for)
+    groups, files, per_file, data_rows = _group_files(file_rows, profile_for)
     for path, splits in by_file.items():
         gid, rows_before = per_file[path]
         lines_before = nb_before = 0
@@ -205,7 +206,7 @@ def _offsets_on_driver(spark: SparkSession, t: DataFrame, rows, profile_for) ->
             lines_before += r.n_all
             nb_before += r.n_nb
     offsets_df = F.broadcast(spark.createDataFrame(offsets, OFFSET_SCHEMA))
-    return NumberedLines(t, offsets_df, groups, files)
+    return NumberedLines(t, offsets_df, groups, files, data_rows)
 
 
 def _offsets_on_cluster(spark: SparkSession, t: DataFrame, splits: DataFrame, profile_for) -> NumberedLines:
@@ -228,7 +229,7 @@ def _offsets_on_cluster(spark: SparkSession, t: DataFrame, splits: DataFrame, pr
     )
     # One row per input file, the same listing Spark keeps on the driver.
     file_rows = sorted((r.asDict() for r in per_file.collect()), key=lambda r: (r["file_name"], r["file_path"]))
-    groups, files, per_file_info = _group_files(file_rows, profile_for)
+    groups, files, per_file_info, data_rows = _group_files(file_rows, profile_for)
     file_df = F.broadcast(spark.createDataFrame(
         [(p, gid, before) for p, (gid, before) in per_file_info.items()],
         "file_path string, gid int, rows_before long"))
@@ -236,7 +237,7 @@ def _offsets_on_cluster(spark: SparkSession, t: DataFrame, splits: DataFrame, pr
         "file_path", "block_start", "mid0", "nb0", "lines_before", "nb_before", "gid", "rows_before"
     )
     offsets = broadcast_checked(offsets.checkpoint(eager=True))
-    return NumberedLines(t, offsets, groups, files)
+    return NumberedLines(t, offsets, groups, files, data_rows)
 
 
 def _commas(text: Column) -> Column:
@@ -460,6 +461,7 @@ def typed_rows(
     index_scope: str = "all",
     with_source_file: bool = False,
     on_problem: str = "fail",
+    inferred: dict[str, T.DataType] | None = None,
 ) -> DataFrame:
     """The typed data rows of ``parsed``, read with one ``profile``.
 
@@ -468,7 +470,8 @@ def typed_rows(
     the first bad line while the rows are computed, ``check`` first runs one
     pass over the input and raises :class:`CsvLoadError` before any row is
     produced, ``skip`` leaves bad lines out (see
-    :func:`farebox.jobs.validate.find_bad_lines` to list them).
+    :func:`farebox.jobs.validate.find_bad_lines` to list them). ``inferred``
+    gives the types of undeclared columns when they are already known.
     """
     missing = [c for c in profile.timestamps if c not in parsed.columns]
     if missing:
@@ -478,7 +481,8 @@ def typed_rows(
         if bad is not None:
             raise CsvLoadError(f"bad CSV line {bad.file_name}:{bad.line_no}: {bad.problem} {bad.column_name or ''}")
         on_problem = "fail"
-    inferred = infer_undeclared(parsed, profile)
+    if inferred is None:
+        inferred = infer_undeclared(parsed, profile)
     df = parsed.df
     if on_problem == "skip":
         df = df.where(F.col("problem").isNull())
