@@ -3,9 +3,15 @@
 Trip rows arrive as Parquet files in a landing folder. The same grouped
 plans as the batch questions run as stateful streaming aggregations with no
 watermark, so no row is ever dropped for arriving late; the state holds one
-entry per group (day, route), not per row. Each micro-batch emits the
-complete result, which replaces the result table, and the checkpoint makes
-a restart continue with every row counted exactly once.
+entry per group (day, route), not per row, and the checkpoint makes a
+restart continue with every row counted exactly once.
+
+Day-keyed questions run in update mode: a micro-batch emits only the groups
+whose totals changed, with their full current values, and the result table
+(partitioned by day) has just the touched days rewritten, so the cost of a
+batch follows what arrived, not the size of the whole result. Replaying a
+batch writes the same values again. The single-row count runs in complete
+mode.
 """
 
 from __future__ import annotations
@@ -16,8 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql import functions as F
+
+from farebox.operators.joins import broadcast_checked
 from farebox.plans import trips as q
-from farebox.sinks.tables import replace_table
+from farebox.sinks.tables import create_empty_table, overwrite_partitions, replace_table, table_exists
 
 GREEN_PICKUP = "lpep_pickup_datetime"
 
@@ -46,14 +55,50 @@ def run_complete(result: DataFrame, table: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def read_result(spark: SparkSession, table: str) -> DataFrame:
-    """The current result table.
+def merge_changed_groups(changed: DataFrame, table: str, keys: list[str], day_col: str) -> None:
+    """Write groups whose values changed into a result table partitioned by day.
+
+    Only the days the changed groups fall on are rewritten: their current
+    rows minus the changed keys, plus the changed rows. Both inputs are
+    checkpointed first, which cuts the lineage back to the stream and to the
+    table that is being rewritten.
+    """
+    spark = changed.sparkSession
+    changed = changed.checkpoint(eager=True)
+    if not table_exists(spark, table):
+        create_empty_table(changed, table, partition_by=[day_col], options={"partitionOverwriteMode": "dynamic"})
+    days = broadcast_checked(changed.select(day_col).distinct())
+    current = spark.table(table).join(days, day_col, "left_semi")
+    kept = current.join(changed.select(*keys), keys, "left_anti")
+    merged = kept.unionByName(changed).checkpoint(eager=True)
+    overwrite_partitions(merged, table)
+
+
+def run_update(result: DataFrame, table: str, keys: list[str], day_col: str, checkpoint: str,
+               available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
+    """Run a day-keyed streaming aggregate, merging changed groups into ``table``."""
 
-    The stream replaces the table from its own session, so the caller's
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            merge_changed_groups(batch, table, keys, day_col)
+
+    writer = (result.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    if query_name:
+        writer = writer.queryName(query_name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_result(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
+    """The current result table, columns in ``columns`` order when given.
+
+    The stream writes the table from its own session, so the caller's
     session refreshes its cached file listing before reading.
     """
     spark.catalog.refreshTable(table)
-    return spark.table(table)
+    df = spark.table(table)
+    return df.select(*columns) if columns else df
 
 
 def _zones(spark: SparkSession, zones_path: str) -> DataFrame:
@@ -84,6 +129,19 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
     "daily_route_tips": daily_route_tips_stream,
 }
 NEEDS_ZONES = {"daily_route_revenue", "daily_route_tips"}
+# Group keys and day column of the day-keyed questions (run in update mode).
+DAY_KEYS: dict[str, tuple[list[str], str]] = {
+    "daily_max_distance": (["pickup_day"], "pickup_day"),
+    "daily_route_revenue": (["pickup_date", "pickup_loc", "dropoff_loc"], "pickup_date"),
+    "daily_route_tips": (["pickup_date", "pickup_loc", "dropoff_loc"], "pickup_date"),
+}
+# Result columns of each question, in their order.
+COLUMNS: dict[str, list[str]] = {
+    "short_trip_count": ["count"],
+    "daily_max_distance": ["pickup_day", "max_trip_distance"],
+    "daily_route_revenue": ["pickup_date", "total_amount", "pickup_loc", "dropoff_loc"],
+    "daily_route_tips": ["pickup_date", "total_amount", "total_tip_amount", "pickup_loc", "dropoff_loc"],
+}
 
 
 def start_trip_question(
@@ -106,4 +164,7 @@ def start_trip_question(
     trips = read_trip_stream(spark, landing, schema, files_per_batch)
     plan = PLANS[question]
     result = plan(trips, _zones(spark, zones_path)) if question in NEEDS_ZONES else plan(trips)
-    return run_complete(result, table, checkpoint, available_now, query_name=None)
+    if question in DAY_KEYS:
+        keys, day_col = DAY_KEYS[question]
+        return run_update(result, table, keys, day_col, checkpoint, available_now)
+    return run_complete(result, table, checkpoint, available_now)

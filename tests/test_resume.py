@@ -23,6 +23,7 @@ from farebox.jobs.backfill import (
 )
 from farebox.plans import trips as q
 from farebox.profiles import YELLOW_CSV_COLUMNS
+from farebox.streaming.aggregates import COLUMNS as QUESTION_COLUMNS
 from farebox.streaming.aggregates import read_result, start_trip_question
 from farebox.streaming.file_ingest import stream_csv_files, stream_parquet_files
 from tests.conftest import data_dir
@@ -163,7 +164,7 @@ def test_streamed_question_equals_batch_after_restart(spark, scratch):
         land(b)
     start_trip_question(spark, "daily_route_revenue", landing, green.schema, table, checkpoint,
                         zones_path=zones_path, files_per_batch=1, available_now=True).awaitTermination()
-    got = sorted(tuple(r) for r in read_result(spark, table).collect())
+    got = sorted(tuple(r) for r in read_result(spark, table, QUESTION_COLUMNS["daily_route_revenue"]).collect())
     want = sorted(tuple(r) for r in q.daily_route_revenue(green, zones, "lpep_pickup_datetime").collect())
     assert 0 < partial <= len(want)
     assert got == want
