@@ -573,3 +573,44 @@ def read_source(spark: SparkSession, path: str, is_zones: bool = False,
 
         return nan_as_null(spark.read.parquet(path))
     return read_typed_csv(spark, path, profile=profile, is_zones=is_zones)
+
+
+def apply_profile(df: DataFrame, profile: Profile) -> DataFrame:
+    """Type the text columns a profile names, keeping every other column as is.
+
+    Null markers become NULL first; a value that is not valid for its declared
+    type raises an error inside the job (the same rules as a CSV load).
+    """
+    cols = []
+    for name in df.columns:
+        dtype = profile.declared(name)
+        kind = _kind(dtype) if dtype is not None else None
+        c = F.col(f"`{name}`")
+        if kind is None:
+            cols.append(null_if_token(c).alias(name) if dtype is not None else c)
+            continue
+        v = null_if_token(c)
+        typed = typed_value(v, kind)
+        msg = F.concat(F.lit(f"{kind} {name}: "), v)
+        cols.append(F.when(v.isNotNull() & typed.isNull(), F.raise_error(msg).cast(dtype)).otherwise(typed)
+                    .alias(name))
+    return df.select(*cols)
+
+
+def parse_timestamps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse ``YYYY-MM-DD HH:MM:SS`` text columns into wall-clock ``timestamp_ntz``.
+
+    Null markers become NULL; any other text that is not a real date and time
+    raises an error inside the job.
+    """
+    names = set(columns)
+    out = []
+    for name in df.columns:
+        c = F.col(f"`{name}`")
+        if name in names:
+            v = null_if_token(c)
+            ts = parse_timestamp_ntz(v)
+            bad = F.raise_error(F.concat(F.lit(f"timestamp {name}: "), v)).cast("timestamp_ntz")
+            c = F.when(v.isNotNull() & ts.isNull(), bad).otherwise(ts).alias(name)
+        out.append(c)
+    return df.select(*out)

@@ -22,8 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pyspark.sql import functions as F
-
 from farebox.operators.joins import broadcast_checked
 from farebox.plans import trips as q
 from farebox.sinks.tables import create_empty_table, overwrite_partitions, replace_table, table_exists
