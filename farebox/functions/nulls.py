@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The texts read as NULL in any CSV column, quoted or not (the pandas
-# read_csv defaults): the empty string and these eighteen tokens.
+# The texts read as NULL in any CSV column, quoted or not: the empty string
+# and these eighteen markers, matched exactly.
 NULL_TOKENS = (
     "",
     "#N/A",

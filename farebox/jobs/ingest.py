@@ -1,6 +1,6 @@
 """Load a trip or zone file into a table.
 
-The reference loader's options become parameters: a path, or a year and
+The loader's options are parameters: a path, or a year and
 month below a base folder; the table; the zones flag; replace or append;
 the batch size; and optionally an external database.
 """

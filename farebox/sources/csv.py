@@ -1,6 +1,6 @@
 """CSV sources typed by schema profile.
 
-A CSV load here follows the rules of the reference loader:
+A CSV load follows these rules:
 
 * Columns bind by header name, in header order; a profile types the columns
   it names, the rest are kept and their type is inferred from the data.
@@ -316,7 +316,7 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
     nor valid for its type. Undeclared and string columns never fail.
 
     Fields are parsed and typed by position on the scan side, before the
-    positions are joined, and the verdict of every header group is computed
+    positions are joined, and the outcome of every header group is computed
     there too; after the join only small ``CASE gid`` choices remain. This
     keeps filters on the result from dragging the parse into the join
     condition, and types every value once.
@@ -352,7 +352,7 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
     typed_cols = [typed_value(F.col(fields[pos]), kind).alias(name) for (pos, kind), name in typed_at.items()]
     t = t.select(*scan_cols, "_fc", *fields, *typed_cols)
 
-    verdicts = []
+    outcomes = []
     for g in groups:
         wrong_count = F.col("_fc") != F.lit(len(g.columns))
         g_problem = F.when(wrong_count, F.lit("field_count"))
@@ -365,9 +365,9 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
             bad = F.col(fields[pos]).isNotNull() & F.col(typed_at[(pos, kind)]).isNull()
             g_problem = g_problem.when(bad, F.lit(kind))
             g_column = g_column.when(bad, F.lit(name))
-        verdicts += [g_problem.alias(f"_problem{g.gid}"), g_column.alias(f"_column{g.gid}")]
+        outcomes += [g_problem.alias(f"_problem{g.gid}"), g_column.alias(f"_column{g.gid}")]
     typed_names = list(typed_at.values())
-    t = t.select(*scan_cols, *fields, *typed_names, *verdicts)
+    t = t.select(*scan_cols, *fields, *typed_names, *outcomes)
 
     extra = fields + typed_names + [f"_problem{g.gid}" for g in groups] + [f"_column{g.gid}" for g in groups]
     df = attach_positions(t, numbered.offsets, *extra).where(F.col("data_no").isNotNull())

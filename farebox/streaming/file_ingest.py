@@ -42,7 +42,7 @@ def csv_batch_loader(table: str, profile: Profile, columns: Sequence[str]):
         numbered = number_lines(batch, lambda _n: profile)
         parsed = parse_lines(numbered)
         bad_line = F.when(F.col("problem").isNotNull(), F.col("line_no"))
-        verdict = {
+        outcome = {
             r.file_name: r
             for r in parsed.df.groupBy("file_name").agg(
                 F.count(F.lit(1)).alias("rows"),
@@ -51,7 +51,7 @@ def csv_batch_loader(table: str, profile: Profile, columns: Sequence[str]):
             ).collect()
         }
         names = [n for _p, n, _g in numbered.files]
-        bad = {n: verdict[n] for n in names if n in verdict and verdict[n].bad_line is not None}
+        bad = {n: outcome[n] for n in names if n in outcome and outcome[n].bad_line is not None}
         good = [n for n in names if n not in bad]
         if good:
             parsed.df = parsed.df.where(F.col("file_name").isin(good))
@@ -61,7 +61,7 @@ def csv_batch_loader(table: str, profile: Profile, columns: Sequence[str]):
                                  F.lit(None).cast(profile.declared(c) or T.StringType()).alias(c) for c in columns])
             write_file_rows(rows, table)
         record_files(spark, table,
-                     [(n, "loaded", int(verdict[n].rows) if n in verdict else 0, None, None) for n in good]
+                     [(n, "loaded", int(outcome[n].rows) if n in outcome else 0, None, None) for n in good]
                      + [(n, "rejected", 0, r.problem, int(r.bad_line)) for n, r in bad.items()])
 
     return handle
