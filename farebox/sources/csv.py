@@ -403,8 +403,17 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
         typed_values.append(by_group(
             lambda g, n=name, k=kind: F.col(typed_at[(g.columns.index(n), k)]) if n in g.columns else None
         ).alias(f"_y{i}"))
-    problem = by_group(lambda g: F.col(f"_problem{g.gid}")).alias("problem")
-    column_name = by_group(lambda g: F.col(f"_column{g.gid}")).alias("column_name")
+    # Always chosen through the join-side group id: a filter on the problem
+    # then stays above the join and reads the computed column, instead of
+    # being pushed into the scan with the whole parse inlined into it.
+    def by_gid(pick):
+        expr = None
+        for g in groups:
+            expr = F.when(F.col("gid") == g.gid, pick(g)) if expr is None else expr.when(F.col("gid") == g.gid, pick(g))
+        return expr
+
+    problem = by_gid(lambda g: F.col(f"_problem{g.gid}")).alias("problem")
+    column_name = by_gid(lambda g: F.col(f"_column{g.gid}")).alias("column_name")
     base = ["file_path", "file_name", "line_no", "line", "data_no", "rows_before", "gid"]
     df = df.select(*base, *values, *typed_values, problem, column_name)
     return ParsedLines(df, columns, groups, numbered.files, typed)

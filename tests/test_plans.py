@@ -52,3 +52,14 @@ def test_csv_load_shuffles_no_lines(spark, scratch, capsys):
     assert "from_csv" in plan
     assert not any(n in plan for n in PYTHON_NODES)
     assert os.path.exists(path)
+
+
+def test_problem_filters_do_not_copy_the_parse(spark, scratch, capsys):
+    from farebox.jobs.validate import find_bad_lines
+
+    path = write(scratch, "yellow_tripdata_2021-03.csv", [HEADER, row(1), row(2, "1.5")])
+    bad = find_bad_lines(spark, path)
+    bad.explain(mode="simple")
+    plan = capsys.readouterr().out
+    assert plan.count("from_csv(") == 1
+    assert [tuple(r)[2:] for r in bad.collect()] == [("integer", "passenger_count")]
