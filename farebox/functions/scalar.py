@@ -53,12 +53,16 @@ def exact_money_sum(amount: Column) -> Column:
     return dollars(F.sum(cents(amount)))
 
 
+# Wall-clock timestamp text as the loads accept it.
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+
 def parse_timestamp_ntz(text: Column) -> Column:
     """Parse ``YYYY-MM-DD HH:MM:SS`` text into a wall-clock timestamp.
 
     Anything else, including impossible dates, gives NULL.
     """
-    ok = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    ok = text.rlike(TIMESTAMP_TEXT)
     return F.when(ok, text.try_cast("timestamp_ntz"))
 
 

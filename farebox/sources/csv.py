@@ -32,8 +32,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions.nulls import null_if_token
-from farebox.functions.scalar import parse_timestamp_ntz
+from farebox.functions.nulls import NULL_TOKENS, null_if_token
+from farebox.functions.scalar import TIMESTAMP_TEXT, parse_timestamp_ntz
 from farebox.operators.joins import broadcast_checked
 from farebox.profiles import Profile, choose_profile
 
@@ -42,6 +42,9 @@ from farebox.profiles import Profile, choose_profile
 MAX_SPLITS_ON_DRIVER = 200_000
 # Distinct (profile, header) combinations one read may hold.
 MAX_HEADER_GROUPS = 256
+# Up to this many files, lines of several header groups are typed only for
+# their own group, told apart by a set lookup on the file path.
+MAX_FILES_FOR_GROUP_LOOKUP = 10_000
 
 INTEGER_TEXT = r"^[+-]?\d+(\.0*)?$"
 QUOTED_FIELD = r'"[^"]*"'
@@ -240,21 +243,6 @@ def _offsets_on_cluster(spark: SparkSession, t: DataFrame, splits: DataFrame, pr
     return NumberedLines(t, offsets, groups, files, data_rows)
 
 
-def _commas(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
-
-
-def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside quotes not counted.
-
-    Lines without a quote count commas with a plain replace; quoted spans
-    (a doubled quote splits into two spans, which changes nothing) are cut
-    out first otherwise.
-    """
-    bare = F.regexp_replace(line, QUOTED_FIELD, "")
-    return F.when(line.contains('"'), _commas(bare)).otherwise(_commas(line)) + F.lit(1)
-
-
 def _kind(dtype: T.DataType) -> str | None:
     if isinstance(dtype, T.LongType):
         return "integer"
@@ -265,6 +253,44 @@ def _kind(dtype: T.DataType) -> str | None:
     return None
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKENS_SQL = ", ".join(sql_string(t) for t in NULL_TOKENS)
+
+
+def _null_if_token_sql(expr: str) -> str:
+    return f"CASE WHEN NOT ({expr} IN ({_TOKENS_SQL})) THEN {expr} END"
+
+
+def typed_sql(col: str, kind: str) -> str:
+    """SQL text of :func:`typed_value` for a column name (same rules)."""
+    if kind == "integer":
+        whole = f"try_cast(regexp_extract({col}, {sql_string(r'^([+-]?\d+)')}, 1) AS BIGINT)"
+        return (f"coalesce(try_cast({col} AS BIGINT), "
+                f"CASE WHEN {col} RLIKE {sql_string(INTEGER_TEXT)} THEN {whole} END)")
+    if kind == "number":
+        suffixed = " OR ".join(f"endswith({col}, '{x}')" for x in "dDfF")
+        return f"CASE WHEN NOT ({suffixed}) THEN try_cast({col} AS DOUBLE) END"
+    if kind == "timestamp":
+        return f"CASE WHEN {col} RLIKE {sql_string(TIMESTAMP_TEXT)} THEN try_cast({col} AS TIMESTAMP_NTZ) END"
+    return col
+
+
+# Number of comma-separated fields of ``line``, commas inside quotes not
+# counted: lines without a quote count commas with a plain replace; quoted
+# spans (a doubled quote splits into two spans, which changes nothing) are
+# cut out first otherwise.
+FIELD_COUNT_SQL = (
+    "CASE WHEN contains(line, '\"') "
+    f"THEN length(regexp_replace(line, {sql_string(QUOTED_FIELD)}, '')) "
+    f"- length(replace(regexp_replace(line, {sql_string(QUOTED_FIELD)}, ''), ',', '')) "
+    "ELSE length(line) - length(replace(line, ',', '')) END + 1"
+)
+
+
 def typed_value(v: Column, kind: str) -> Column:
     """``v`` typed as ``kind``, or NULL when it is not valid for it.
 
@@ -331,61 +357,81 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
             if c not in columns:
                 columns.append(c)
 
+    # The projections are written as SQL text: one call builds each of them,
+    # however many columns and header groups there are.
     scan_cols = ["file_path", "file_name", "block_start", "line", "_mid", "_nb"]
-    t = numbered.scan.select(
+    options = "map('escape', '\"', 'mode', 'PERMISSIVE')"
+    t = numbered.scan.selectExpr(
         *scan_cols,
-        F.from_csv(F.col("line"), schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("_p"),
-        field_count(F.col("line")).alias("_fc"),
+        f"from_csv(line, {sql_string(schema)}, {options}) AS _p",
+        f"{FIELD_COUNT_SQL} AS _fc",
     )
     fields = [f"_f{j}" for j in range(width)]
-    t = t.select(*scan_cols, "_fc",
-                 *[null_if_token(F.col("_p").getField(f"_c{j}")).alias(fields[j]) for j in range(width)])
+    t = t.selectExpr(*scan_cols, "_fc", *[f"{_null_if_token_sql(f'_p._c{j}')} AS {fields[j]}" for j in range(width)])
 
     # One typed value per (position, kind) that some group declares.
     typed_at: dict[tuple[int, str], str] = {}
+    needed_by: dict[tuple[int, str], list[int]] = {}
     for g in groups:
         for pos, name in enumerate(g.columns):
             dtype = g.profile.declared(name)
             kind = _kind(dtype) if dtype is not None else None
             if kind:
                 typed_at.setdefault((pos, kind), f"_t{len(typed_at)}")
-    typed_cols = [typed_value(F.col(fields[pos]), kind).alias(name) for (pos, kind), name in typed_at.items()]
-    t = t.select(*scan_cols, "_fc", *fields, *typed_cols)
+                needed_by.setdefault((pos, kind), []).append(g.gid)
+
+    # With several header groups and a bounded file list, each line is typed
+    # only for its own group: the group comes from its file path.
+    gated = 1 < len(groups) and len(numbered.files) <= MAX_FILES_FOR_GROUP_LOOKUP
+    gid_col = []
+    if gated:
+        whens = []
+        for g in groups:
+            paths = ", ".join(sql_string(p) for p, _n, gid in numbered.files if gid == g.gid)
+            whens.append(f"WHEN file_path IN ({paths}) THEN {g.gid}")
+        gid_col = [f"CASE {' '.join(whens)} END AS _sgid"]
+        t = t.selectExpr(*scan_cols, "_fc", *fields, *gid_col)
+
+    def typed_for(pos: int, kind: str) -> str:
+        value = typed_sql(fields[pos], kind)
+        gids = needed_by[(pos, kind)]
+        if gated and len(gids) < len(groups):
+            return f"CASE WHEN _sgid IN ({', '.join(map(str, gids))}) THEN {value} END"
+        return value
+
+    typed_cols = [f"{typed_for(pos, kind)} AS {name}" for (pos, kind), name in typed_at.items()]
+    t = t.selectExpr(*scan_cols, "_fc", *fields, *(["_sgid"] if gated else []), *typed_cols)
 
     outcomes = []
     for g in groups:
-        wrong_count = F.col("_fc") != F.lit(len(g.columns))
-        g_problem = F.when(wrong_count, F.lit("field_count"))
-        g_column = F.when(wrong_count, F.lit(None).cast("string"))
+        problem_whens = [f"WHEN _fc <> {len(g.columns)} THEN 'field_count'"]
+        column_whens = [f"WHEN _fc <> {len(g.columns)} THEN CAST(NULL AS STRING)"]
         for pos, name in enumerate(g.columns):
             dtype = g.profile.declared(name)
             kind = _kind(dtype) if dtype is not None else None
             if kind is None:
                 continue
-            bad = F.col(fields[pos]).isNotNull() & F.col(typed_at[(pos, kind)]).isNull()
-            g_problem = g_problem.when(bad, F.lit(kind))
-            g_column = g_column.when(bad, F.lit(name))
-        outcomes += [g_problem.alias(f"_problem{g.gid}"), g_column.alias(f"_column{g.gid}")]
+            bad = f"{fields[pos]} IS NOT NULL AND {typed_at[(pos, kind)]} IS NULL"
+            problem_whens.append(f"WHEN {bad} THEN '{kind}'")
+            column_whens.append(f"WHEN {bad} THEN {sql_string(name)}")
+        g_problem = f"CASE {' '.join(problem_whens)} END"
+        g_column = f"CASE {' '.join(column_whens)} END"
+        if gated:
+            g_problem = f"CASE WHEN _sgid = {g.gid} THEN {g_problem} END"
+            g_column = f"CASE WHEN _sgid = {g.gid} THEN {g_column} END"
+        outcomes += [f"{g_problem} AS _problem{g.gid}", f"{g_column} AS _column{g.gid}"]
     typed_names = list(typed_at.values())
-    t = t.select(*scan_cols, *fields, *typed_names, *outcomes)
+    t = t.selectExpr(*scan_cols, *fields, *typed_names, *outcomes)
 
     extra = fields + typed_names + [f"_problem{g.gid}" for g in groups] + [f"_column{g.gid}" for g in groups]
     df = attach_positions(t, numbered.offsets, *extra).where(F.col("data_no").isNotNull())
 
-    def by_group(pick):
-        if len(groups) == 1:
-            v = pick(groups[0])
-            return v if v is not None else F.lit(None).cast("string")
-        expr = None
-        for g in groups:
-            v = pick(g)
-            if v is None:
-                continue
-            expr = F.when(F.col("gid") == g.gid, v) if expr is None else expr.when(F.col("gid") == g.gid, v)
-        return expr if expr is not None else F.lit(None).cast("string")
+    def pick_sql(pick) -> str:
+        whens = [f"WHEN gid = {g.gid} THEN {pick(g)}" for g in groups if pick(g) is not None]
+        return f"CASE {' '.join(whens)} END" if whens else "CAST(NULL AS STRING)"
 
     values = [
-        by_group(lambda g, n=name: F.col(fields[g.columns.index(n)]) if n in g.columns else None).alias(f"_v{i}")
+        f"{pick_sql(lambda g, n=name: fields[g.columns.index(n)] if n in g.columns else None)} AS _v{i}"
         for i, name in enumerate(columns)
     ]
     # A declared column gets one typed value when every group declares it alike.
@@ -400,22 +446,14 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
         if kind is None:
             continue
         typed[name] = dtype
-        typed_values.append(by_group(
-            lambda g, n=name, k=kind: F.col(typed_at[(g.columns.index(n), k)]) if n in g.columns else None
-        ).alias(f"_y{i}"))
-    # Always chosen through the join-side group id: a filter on the problem
-    # then stays above the join and reads the computed column, instead of
-    # being pushed into the scan with the whole parse inlined into it.
-    def by_gid(pick):
-        expr = None
-        for g in groups:
-            expr = F.when(F.col("gid") == g.gid, pick(g)) if expr is None else expr.when(F.col("gid") == g.gid, pick(g))
-        return expr
-
-    problem = by_gid(lambda g: F.col(f"_problem{g.gid}")).alias("problem")
-    column_name = by_gid(lambda g: F.col(f"_column{g.gid}")).alias("column_name")
+        typed_values.append(f"{pick_sql(lambda g, n=name, k=kind: typed_at[(g.columns.index(n), k)] if n in g.columns else None)} AS _y{i}")
+    # Problem and column are always chosen through the join-side group id: a
+    # filter on them then stays above the join and reads the computed
+    # column, instead of being pushed into the scan with the parse inlined.
+    problem = f"{pick_sql(lambda g: f'_problem{g.gid}')} AS problem"
+    column_name = f"{pick_sql(lambda g: f'_column{g.gid}')} AS column_name"
     base = ["file_path", "file_name", "line_no", "line", "data_no", "rows_before", "gid"]
-    df = df.select(*base, *values, *typed_values, problem, column_name)
+    df = df.selectExpr(*base, *values, *typed_values, problem, column_name)
     return ParsedLines(df, columns, groups, numbered.files, typed)
 
 
