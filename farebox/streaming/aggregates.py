@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,20 +54,32 @@ def run_complete(result: DataFrame, table: str, checkpoint: str, available_now:
     return writer.start()
 
 
+# Days one micro-batch may touch before the merge reads them through a join
+# instead of a literal partition filter.
+MAX_DAYS_AS_FILTER = 10_000
+
+
 def merge_changed_groups(changed: DataFrame, table: str, keys: list[str], day_col: str) -> None:
     """Write groups whose values changed into a result table partitioned by day.
 
     Only the days the changed groups fall on are rewritten: their current
-    rows minus the changed keys, plus the changed rows. Both inputs are
-    checkpointed first, which cuts the lineage back to the stream and to the
-    table that is being rewritten.
+    rows minus the changed keys, plus the changed rows. The touched days (a
+    calendar's worth at most) prune the table's partitions when the read is
+    planned. Both inputs are checkpointed, which cuts the lineage back to the
+    stream and to the table that is being rewritten.
     """
     spark = changed.sparkSession
     changed = changed.checkpoint(eager=True)
+    days = [r[0] for r in changed.select(day_col).distinct().limit(MAX_DAYS_AS_FILTER + 1).collect()]
+    if not days:
+        return
     if not table_exists(spark, table):
         create_empty_table(changed, table, partition_by=[day_col], options={"partitionOverwriteMode": "dynamic"})
-    days = broadcast_checked(changed.select(day_col).distinct())
-    current = spark.table(table).join(days, day_col, "left_semi")
+    current = spark.table(table)
+    if len(days) <= MAX_DAYS_AS_FILTER:
+        current = current.where(F.col(day_col).isin(days))
+    else:
+        current = current.join(broadcast_checked(changed.select(day_col).distinct()), day_col, "left_semi")
     kept = current.join(changed.select(*keys), keys, "left_anti")
     merged = kept.unionByName(changed).checkpoint(eager=True)
     overwrite_partitions(merged, table)
@@ -77,8 +90,7 @@ def run_update(result: DataFrame, table: str, keys: list[str], day_col: str, che
     """Run a day-keyed streaming aggregate, merging changed groups into ``table``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            merge_changed_groups(batch, table, keys, day_col)
+        merge_changed_groups(batch, table, keys, day_col)
 
     writer = (result.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -152,16 +164,24 @@ def start_trip_question(
     zones_path: str | None = None,
     files_per_batch: int = 8,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping one trip question current in ``table``.
 
     ``question`` is one of ``short_trip_count``, ``daily_max_distance``,
     ``daily_route_revenue`` or ``daily_route_tips``; the route questions
-    join the fixed zone table at ``zones_path``.
+    join the fixed zone table at ``zones_path``. ``state_partitions`` fixes
+    how many partitions the aggregation state has (it cannot change after a
+    checkpoint's first start); the query then runs in a session of its own,
+    leaving the caller's settings alone.
     """
-    trips = read_trip_stream(spark, landing, schema, files_per_batch)
+    session = spark
+    if state_partitions:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    trips = read_trip_stream(session, landing, schema, files_per_batch)
     plan = PLANS[question]
-    result = plan(trips, _zones(spark, zones_path)) if question in NEEDS_ZONES else plan(trips)
+    result = plan(trips, _zones(session, zones_path)) if question in NEEDS_ZONES else plan(trips)
     if question in DAY_KEYS:
         keys, day_col = DAY_KEYS[question]
         return run_update(result, table, keys, day_col, checkpoint, available_now)

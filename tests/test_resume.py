@@ -158,12 +158,14 @@ def test_streamed_question_equals_batch_after_restart(spark, scratch):
     for b in (0, 1):
         land(b)
     start_trip_question(spark, "daily_route_revenue", landing, green.schema, table, checkpoint,
-                        zones_path=zones_path, files_per_batch=1, available_now=True).awaitTermination()
+                        zones_path=zones_path, files_per_batch=1, available_now=True,
+                        state_partitions=4).awaitTermination()
     partial = read_result(spark, table).count()
     for b in (2, 3):
         land(b)
     start_trip_question(spark, "daily_route_revenue", landing, green.schema, table, checkpoint,
-                        zones_path=zones_path, files_per_batch=1, available_now=True).awaitTermination()
+                        zones_path=zones_path, files_per_batch=1, available_now=True,
+                        state_partitions=4).awaitTermination()
     got = sorted(tuple(r) for r in read_result(spark, table, QUESTION_COLUMNS["daily_route_revenue"]).collect())
     want = sorted(tuple(r) for r in q.daily_route_revenue(green, zones, "lpep_pickup_datetime").collect())
     assert 0 < partial <= len(want)
