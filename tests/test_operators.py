@@ -111,3 +111,15 @@ def test_tables_period_parquet_and_month_read(spark, scratch):
         f.write("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime\n2,2021-04-01 00:00:00,2021-04-01 00:05:00\n")
     month = read_trip_month(spark, folder, 2021, 4)
     assert [tuple(r) for r in month.collect()] == [(0, 2, ts("2021-04-01 00:00:00"), ts("2021-04-01 00:05:00"))]
+
+
+def test_rows_for_a_database_get_an_all_nullable_schema(spark):
+    from pyspark.sql import types as T
+
+    from farebox.sinks.jdbc import as_nullable
+
+    schema = T.StructType([T.StructField("index", T.LongType(), False), T.StructField("v", T.StringType(), True)])
+    df = spark.createDataFrame([(0, "a"), (1, None)], schema)
+    out = as_nullable(df)
+    assert all(f.nullable for f in out.schema.fields)
+    assert [tuple(r) for r in out.orderBy("index").collect()] == [(0, "a"), (1, None)]
