@@ -123,3 +123,9 @@ def trip_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dirt counts per delivered yellow trip file."""
     return file_quality(_yellow(spark, tables_dir), _zones(spark, tables_dir), YELLOW_PICKUP,
                         "tpep_dropoff_datetime")
+
+
+def green_trip_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dirt counts per delivered green trip file."""
+    return file_quality(_green(spark, tables_dir), _zones(spark, tables_dir), GREEN_PICKUP,
+                        "lpep_dropoff_datetime")

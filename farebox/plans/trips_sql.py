@@ -177,8 +177,9 @@ JOIN z zpu ON t.PULocationID = zpu.LocationID
 JOIN z zdo ON t.DOLocationID = zdo.LocationID
 """
 
-TRIP_FILE_QUALITY_SQL = f"""
-WITH g AS (SELECT *, COUNT(*) AS n FROM yellow_trips GROUP BY ALL),
+def _trip_file_quality(table: str, pickup: str, dropoff: str) -> str:
+    return f"""
+WITH g AS (SELECT *, COUNT(*) AS n FROM {table} GROUP BY ALL),
 f AS (
   SELECT g.*,
          CAST(regexp_extract(source_file, '_tripdata_(\\d{{4}}-\\d{{2}})', 1) || '-01' AS TIMESTAMP) AS start,
@@ -190,9 +191,9 @@ f AS (
 SELECT source_file,
        CAST(SUM(n) AS BIGINT) AS rows,
        CAST(SUM(n - 1) AS BIGINT) AS repeated_rows,
-       CAST(SUM(CASE WHEN tpep_pickup_datetime < start OR tpep_pickup_datetime >= start + INTERVAL 1 MONTH
+       CAST(SUM(CASE WHEN {pickup} < start OR {pickup} >= start + INTERVAL 1 MONTH
                      THEN n ELSE 0 END) AS BIGINT) AS outside_file_month,
-       CAST(SUM(CASE WHEN tpep_dropoff_datetime <= tpep_pickup_datetime THEN n ELSE 0 END) AS BIGINT)
+       CAST(SUM(CASE WHEN {dropoff} <= {pickup} THEN n ELSE 0 END) AS BIGINT)
          AS dropoff_not_after_pickup,
        CAST(SUM(CASE WHEN {is_nan('trip_distance')} OR trip_distance <= 0 THEN n ELSE 0 END) AS BIGINT)
          AS bad_distance,
@@ -202,3 +203,7 @@ SELECT source_file,
 FROM f
 GROUP BY source_file
 """
+
+
+TRIP_FILE_QUALITY_SQL = _trip_file_quality("yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+GREEN_TRIP_FILE_QUALITY_SQL = _trip_file_quality("green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime")
