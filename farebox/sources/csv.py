@@ -16,9 +16,12 @@ How it runs on Spark: files are scanned as text lines, so gzip files are one
 task each and plain files split. Two monotonically increasing ids, one over
 all lines and one over non-blank lines, give every line its position inside
 its split. One small aggregate (one row per split) turns those positions into
-exact line numbers and data-row indexes, and is joined back as a broadcast
-after a size check. Lines are never shuffled or collected. Each line is then
-parsed with ``from_csv`` and typed with built-in expressions.
+exact line numbers and data-row indexes: prefix sums on the driver up to
+:data:`MAX_SPLITS_ON_DRIVER` splits, else on the cluster over a checkpointed
+split table; the offsets join the lines as a broadcast. Lines are never
+shuffled or collected. Each line is parsed once with ``from_csv`` and each
+value typed once with built-in expressions, written as SQL text so a wide
+parse costs one JVM call per projection.
 """
 
 from __future__ import annotations
