@@ -129,3 +129,8 @@ def green_trip_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dirt counts per delivered green trip file."""
     return file_quality(_green(spark, tables_dir), _zones(spark, tables_dir), GREEN_PICKUP,
                         "lpep_dropoff_datetime")
+
+
+def monthly_route_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Green revenue per pickup month and route."""
+    return q.monthly_route_revenue(_green(spark, tables_dir), _zones(spark, tables_dir), GREEN_PICKUP)

@@ -172,6 +172,19 @@ def largest_tip_dropoff_zone(
     return rows_at_max(agg, "max_tip_amount").select("dropoff_loc", "max_tip_amount")
 
 
+def monthly_route_revenue(trips: DataFrame, zones: DataFrame, pickup_col: str) -> DataFrame:
+    """Revenue per pickup month (``YYYY-MM``) and route, highest first.
+
+    Output: ``pickup_month``, ``total_amount``, ``pickup_loc``, ``dropoff_loc``;
+    the same joins, labels, NULL and cent rules as :func:`daily_route_revenue`.
+    """
+    t = trips.select(pickup_month(F.col(pickup_col)).alias("pickup_month"), "PULocationID", "DOLocationID",
+                     "total_amount")
+    t = join_route(t, zone_labels(zones))
+    agg = sum_by_group(t, ["pickup_month", "pickup_loc", "dropoff_loc"], {"total_amount": "total_amount"})
+    return order_desc(agg.select("pickup_month", "total_amount", "pickup_loc", "dropoff_loc"), "total_amount")
+
+
 def monthly_short_trip_counts(trips: DataFrame, pickup_col: str, max_distance: float = 1) -> DataFrame:
     """Trips of at most ``max_distance`` miles per calendar month of pickup.
 
@@ -205,6 +218,7 @@ __all__ = [
     "daily_route_tips_groups",
     "enrich_trips_with_zones",
     "largest_tip_dropoff_zone",
+    "monthly_route_revenue",
     "monthly_short_trip_counts",
     "pickup_zone_daily_revenue",
     "short_trip_count",

@@ -207,3 +207,16 @@ GROUP BY source_file
 
 TRIP_FILE_QUALITY_SQL = _trip_file_quality("yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime")
 GREEN_TRIP_FILE_QUALITY_SQL = _trip_file_quality("green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime")
+
+MONTHLY_ROUTE_REVENUE_SQL = f"""
+WITH z AS ({ZONE_LABELS_SQL})
+SELECT strftime(t.lpep_pickup_datetime, '%Y-%m') AS pickup_month,
+       {_money('t.total_amount')} AS total_amount,
+       zpu.label AS pickup_loc,
+       zdo.label AS dropoff_loc
+FROM green_trips t
+JOIN z zpu ON t.PULocationID = zpu.LocationID
+JOIN z zdo ON t.DOLocationID = zdo.LocationID
+GROUP BY 1, 3, 4
+ORDER BY total_amount DESC NULLS FIRST
+"""
