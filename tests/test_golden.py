@@ -157,3 +157,15 @@ def test_trip_file_quality_counts(spark, zones):
     got = sorted(tuple(r) for r in trip_file_quality(t, zones, "tpep_pickup_datetime",
                                                      "tpep_dropoff_datetime").collect())
     assert got == [(f9, 5, 2, 2, 2, 2, 1, 2), (f10, 2, 0, 1, 0, 1, 0, 0)]
+
+
+def test_monthly_route_revenue_order(trips, zones):
+    got = [tuple(r) for r in q.monthly_route_revenue(trips, zones, P).collect()]
+    assert got == [
+        ("2025-11", None, "North | Alpha", "North | Alpha"),
+        ("2025-11", 40.0, "North | Alpha", "Unknown | "),
+        ("2025-11", 30.0, "North | Alpha", "South | Beta"),
+        ("2025-11", 26.0, "South | Beta", "South | Beta"),
+        ("2025-11", 25.0, "South | Beta", "North | Alpha"),
+        ("2025-12", 12.0, "North | Alpha", "South | Beta"),
+    ]
