@@ -1,0 +1,19 @@
+"""Intermediate results kept on storage that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from farebox.session import new_run_folder
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and read it back.
+
+    The result no longer depends on executors or on the plan that made it, so
+    later jobs neither repeat the work nor lose it with a machine.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
