@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import language_id, quality_rules, threshold_search, token_counts, token_packing
+from farebox.llm import jaccard_join, language_id, quality_rules, threshold_search, token_counts, token_packing
 from farebox.llm.storage import stored
 
 
@@ -60,3 +60,8 @@ def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
         token_counts.count_tokens(spark, F.col("text"), _tokenizer("piece_bpe_32k.model")).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def link_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The class and number of near copies of every document: five-word runs, similarity 0.8."""
+    return jaccard_join.join_similar(spark.read.parquet(f"{tables}/documents.parquet"))
