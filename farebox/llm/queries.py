@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import jaccard_join, language_id, quality_rules, threshold_search, token_counts, token_packing
+from farebox.llm import jaccard_join, language_id, passage_chains, quality_rules, threshold_search, token_counts, token_packing
 from farebox.llm.storage import stored
 
 
@@ -65,3 +65,8 @@ def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The class and number of near copies of every document: five-word runs, similarity 0.8."""
     return jaccard_join.join_similar(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def find_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every passage of at least 50 words that an earlier document holds too."""
+    return passage_chains.repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"))
