@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import jaccard_join, language_id, passage_chains, quality_rules, threshold_search, token_counts, token_packing
+from farebox.llm import (
+    jaccard_join,
+    language_id,
+    passage_chains,
+    quality_rules,
+    threshold_search,
+    token_counts,
+    token_packing,
+    unigram_pieces,
+)
 from farebox.llm.storage import stored
 
 
@@ -70,3 +79,14 @@ def link_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every passage of at least 50 words that an earlier document holds too."""
     return passage_chains.repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def encode_document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document into pieces and decode it again: pieces, their checksum, and whether the text came back."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
+    codec = unigram_pieces.PieceCodec(spark, _tokenizer("piece_bpe_32k.model"), unigram_pieces.zipf_score)
+    encoded = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", codec.encode(F.col("text")))
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+        (codec.decode(F.col("ids")) == F.col("text")).alias("round_trip"),
+    )

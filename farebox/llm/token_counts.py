@@ -22,12 +22,11 @@ _REMEMBERED = 500_000  # merged words kept by a worker; it starts anew beyond
 _LONGEST = 64  # characters of a word worth remembering
 
 
-def split_words(text: str) -> list[str]:
-    """Blanks and the word after them, less the first blank of each run.
+def split_blanks(text: str) -> list[str]:
+    """Each run of blanks with the word after it, less its first blank.
 
-    The tokenizer puts a blank before the text and reads U+2581 as a blank.
+    The text counts as having a blank before it.
     """
-    text = text.replace(BLANK, " ")
     if text[:1] == " " or "  " in text:
         return [run[1:] for run in _RUN.findall(" " + text)]
     return text.split(" ")
@@ -56,7 +55,7 @@ class WordCounter(dict):
         return n
 
     def count(self, text: str | None) -> int:
-        return sum(map(self.__getitem__, split_words(text))) if text else 0
+        return sum(map(self.__getitem__, split_blanks(text.replace(BLANK, " ")))) if text else 0
 
 
 _COUNTERS: dict[bytes, WordCounter] = {}
