@@ -175,6 +175,7 @@ def repeated_passages(
         found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("f"), F.max("id").alias("last")).filter("f.id < last")
         .select("seed", F.col("f.id").alias("source"), F.col("f.place").alias("source_place"))
     )
+    first = stored(first, "first-seeds")  # apart from the join, so that Spark can split a hot seed's rows
     matches = found.join(first, "seed").filter("id > source").select("id", "source", "place", "source_place")
     chained = (
         matches.repartition("id", "source").sortWithinPartitions("id", "source", "place")
