@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RUN_DATABASES: dict[int, str] = {}
 
@@ -27,6 +27,18 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/farebox-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below :func:`work_root` and read it back.
+
+    The result no longer depends on executors or on the plan that made it, so
+    later jobs neither repeat the work nor lose it with a machine.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def run_database(spark: SparkSession) -> str:
     """A database of this session's own, with its own fresh location.
 

@@ -15,10 +15,9 @@ A CSV load follows these rules:
 How it runs on Spark: files are scanned as text lines, so gzip files are one
 task each and plain files split. Two monotonically increasing ids, one over
 all lines and one over non-blank lines, give every line its position inside
-its split. One small aggregate (one row per split) turns those positions into
-exact line numbers and data-row indexes: prefix sums on the driver up to
-:data:`MAX_SPLITS_ON_DRIVER` splits, else on the cluster over a checkpointed
-split table; the offsets join the lines as a broadcast. Lines are never
+its split. The lines are written once with these ids, as a later scan may
+split the files differently. One aggregate with a row per split turns the
+positions into exact line numbers and data-row indexes. Lines are never
 shuffled or collected. Each line is parsed once with ``from_csv`` and each
 value typed once with built-in expressions, written as SQL text so a wide
 parse costs one JVM call per projection.
@@ -37,18 +36,15 @@ from pyspark.sql import types as T
 
 from farebox.functions.nulls import NULL_TOKENS, null_if_token
 from farebox.functions.scalar import TIMESTAMP_TEXT, parse_timestamp_ntz
-from farebox.operators.joins import broadcast_checked
 from farebox.profiles import Profile, choose_profile
+from farebox.session import stored
 
-# Split offsets are computed on the driver up to this many splits (one small
-# row each); beyond it they are checkpointed and computed on the cluster.
-MAX_SPLITS_ON_DRIVER = 200_000
-# Distinct (profile, header) combinations one read may hold.
-MAX_HEADER_GROUPS = 256
 # Up to this many files, lines of several header groups are typed only for
 # their own group, told apart by a set lookup on the file path.
 MAX_FILES_FOR_GROUP_LOOKUP = 10_000
 
+INTEGER_CHARACTERS = "0123456789+-"
+NUMBER_CHARACTERS = INTEGER_CHARACTERS + ".eE"
 INTEGER_TEXT = r"^[+-]?\d+(\.0*)?$"
 QUOTED_FIELD = r'"[^"]*"'
 
@@ -78,7 +74,7 @@ class NumberedLines:
     """
 
     scan: DataFrame  # file_path, file_name, block_start, line, _mid, _nb
-    offsets: DataFrame  # one row per split, marked for broadcast when small
+    offsets: DataFrame  # one row per split
     groups: list[HeaderGroup]
     files: list[tuple[str, str, int]]  # (file_path, file_name, gid) in file-name order
     data_rows: int = 0  # data rows of all files together
@@ -140,6 +136,9 @@ def number_lines(
     # Counts only non-blank lines: the branch, and so the id's counter, is
     # evaluated for non-blank lines alone.
     t = t.withColumn("_nb", F.when(F.col("line") != "", F.monotonically_increasing_id()))
+    # Spark may split the files differently in each scan, so the ids are made
+    # once and kept; everything below reads the stored lines.
+    t = stored(t, "csv-lines")
 
     splits = t.groupBy("file_path", "file_name", "block_start").agg(
         F.count(F.lit(1)).alias("n_all"),
@@ -148,10 +147,7 @@ def number_lines(
         F.min("_nb").alias("nb0"),
         F.min_by("line", "_mid").alias("first_line"),
     )
-    rows = splits.limit(MAX_SPLITS_ON_DRIVER + 1).collect()
-    if len(rows) <= MAX_SPLITS_ON_DRIVER:
-        return _offsets_on_driver(spark, t, rows, profile_for)
-    return _offsets_on_cluster(spark, t, splits.checkpoint(eager=True), profile_for)
+    return _with_offsets(spark, t, stored(splits, "csv-splits"), profile_for)
 
 
 OFFSET_SCHEMA = ("file_path string, block_start long, mid0 long, nb0 long, lines_before long, "
@@ -161,23 +157,20 @@ OFFSET_SCHEMA = ("file_path string, block_start long, mid0 long, nb0 long, lines
 def _group_files(file_rows, profile_for: Callable[[str], Profile]):
     """Header groups and per-file offsets from one row per file in file-name order.
 
-    Each row has ``file_path``, ``file_name``, ``n_nb`` (non-blank lines),
-    ``header`` (line 0), ``first_nb`` and ``first_mid`` (ids of the first
-    non-blank line and of line 0, equal when line 0 holds the header).
+    Each row has ``file_path``, ``file_name``, ``n_nb`` (non-blank lines) and
+    ``header`` (line 0).
     """
     groups: dict[tuple[str, tuple[str, ...]], HeaderGroup] = {}
     files: list[tuple[str, str, int]] = []
     per_file: dict[str, tuple[int, int]] = {}
     rows_before = 0
     for r in file_rows:
-        if r["n_nb"] == 0 or not r["header"] or r["first_nb"] is None or r["first_nb"] != r["first_mid"]:
+        if r["n_nb"] == 0 or not r["header"]:
             raise CsvLoadError(f"{r['file_name']}: no header on line 0")
         profile = profile_for(r["file_name"])
         cols = _parse_header(r["header"])
         key = (profile.name, cols)
         if key not in groups:
-            if len(groups) >= MAX_HEADER_GROUPS:
-                raise CsvLoadError(f"more than {MAX_HEADER_GROUPS} different headers in one read")
             groups[key] = HeaderGroup(len(groups), profile, cols)
         gid = groups[key].gid
         files.append((r["file_path"], r["file_name"], gid))
@@ -186,41 +179,8 @@ def _group_files(file_rows, profile_for: Callable[[str], Profile]):
     return sorted(groups.values(), key=lambda g: g.gid), files, per_file, rows_before
 
 
-def _offsets_on_driver(spark: SparkSession, t: DataFrame, rows, profile_for) -> NumberedLines:
-    """Offsets from a split table small enough to hold on the driver.
-
-    Prefix sums over at most :data:`MAX_SPLITS_ON_DRIVER` rows are plain
-    Python; the result is broadcast with its size known, so no extra jobs run.
-    """
-    by_file: dict[str, list] = {}
-    for r in rows:
-        by_file.setdefault(r.file_path, []).append(r)
-    file_rows = []
-    offsets = []
-    for path, splits in by_file.items():
-        splits.sort(key=lambda r: r.block_start)
-        first = splits[0]
-        file_rows.append({"file_path": path, "file_name": first.file_name, "n_nb": sum(r.n_nb for r in splits),
-                          "header": first.first_line, "first_nb": first.nb0, "first_mid": first.mid0})
-    file_rows.sort(key=lambda r: (r["file_name"], r["file_path"]))
-    groups, files, per_file, data_rows = _group_files(file_rows, profile_for)
-    for path, splits in by_file.items():
-        gid, rows_before = per_file[path]
-        lines_before = nb_before = 0
-        for r in splits:
-            offsets.append((path, r.block_start, r.mid0, r.nb0, lines_before, nb_before, gid, rows_before))
-            lines_before += r.n_all
-            nb_before += r.n_nb
-    offsets_df = F.broadcast(spark.createDataFrame(offsets, OFFSET_SCHEMA))
-    return NumberedLines(t, offsets_df, groups, files, data_rows)
-
-
-def _offsets_on_cluster(spark: SparkSession, t: DataFrame, splits: DataFrame, profile_for) -> NumberedLines:
-    """Offsets for inputs with more splits than the driver should hold.
-
-    ``splits`` is checkpointed; prefix sums run as windows per file, and the
-    offsets join the lines as a broadcast when their size allows.
-    """
+def _with_offsets(spark: SparkSession, t: DataFrame, splits: DataFrame, profile_for) -> NumberedLines:
+    """Place each split in its file: prefix sums run as windows per file."""
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
         "*",
@@ -230,8 +190,6 @@ def _offsets_on_cluster(spark: SparkSession, t: DataFrame, splits: DataFrame, pr
     per_file = splits.groupBy("file_path", "file_name").agg(
         F.sum("n_nb").alias("n_nb"),
         F.min_by("first_line", "block_start").alias("header"),
-        F.min_by("nb0", "block_start").alias("first_nb"),
-        F.min_by("mid0", "block_start").alias("first_mid"),
     )
     # One row per input file, the same listing Spark keeps on the driver.
     file_rows = sorted((r.asDict() for r in per_file.collect()), key=lambda r: (r["file_name"], r["file_path"]))
@@ -242,7 +200,6 @@ def _offsets_on_cluster(spark: SparkSession, t: DataFrame, splits: DataFrame, pr
     offsets = splits.join(file_df, "file_path").select(
         "file_path", "block_start", "mid0", "nb0", "lines_before", "nb_before", "gid", "rows_before"
     )
-    offsets = broadcast_checked(offsets.checkpoint(eager=True))
     return NumberedLines(t, offsets, groups, files, data_rows)
 
 
@@ -272,11 +229,10 @@ def typed_sql(col: str, kind: str) -> str:
     """SQL text of :func:`typed_value` for a column name (same rules)."""
     if kind == "integer":
         whole = f"try_cast(regexp_extract({col}, {sql_string(r'^([+-]?\d+)')}, 1) AS BIGINT)"
-        return (f"coalesce(try_cast({col} AS BIGINT), "
+        return (f"coalesce(CASE WHEN translate({col}, '{INTEGER_CHARACTERS}', '') = '' THEN try_cast({col} AS BIGINT) END, "
                 f"CASE WHEN {col} RLIKE {sql_string(INTEGER_TEXT)} THEN {whole} END)")
     if kind == "number":
-        suffixed = " OR ".join(f"endswith({col}, '{x}')" for x in "dDfF")
-        return f"CASE WHEN NOT ({suffixed}) THEN try_cast({col} AS DOUBLE) END"
+        return f"CASE WHEN translate({col}, '{NUMBER_CHARACTERS}', '') = '' THEN try_cast({col} AS DOUBLE) END"
     if kind == "timestamp":
         return f"CASE WHEN {col} RLIKE {sql_string(TIMESTAMP_TEXT)} THEN try_cast({col} AS TIMESTAMP_NTZ) END"
     return col
@@ -297,16 +253,16 @@ FIELD_COUNT_SQL = (
 def typed_value(v: Column, kind: str) -> Column:
     """``v`` typed as ``kind``, or NULL when it is not valid for it.
 
-    ``try_cast`` does the work; the regular expression only runs for
-    integers written with a point (``1.0``), and number texts that Java would
-    read with a type suffix (``1d``, ``1f``) are refused.
+    ``try_cast`` does the work on texts of the allowed characters alone, as it
+    would also take blanks around a value, hexadecimal numbers and type
+    suffixes. The regular expression only runs for integers such as ``1.0``.
     """
     if kind == "integer":
         whole = F.regexp_extract(v, r"^([+-]?\d+)", 1).try_cast("long")
-        return F.coalesce(v.try_cast("long"), F.when(v.rlike(INTEGER_TEXT), whole))
+        plain = F.translate(v, INTEGER_CHARACTERS, "") == ""
+        return F.coalesce(F.when(plain, v.try_cast("long")), F.when(v.rlike(INTEGER_TEXT), whole))
     if kind == "number":
-        suffixed = v.endswith("d") | v.endswith("D") | v.endswith("f") | v.endswith("F")
-        return F.when(~suffixed, v.try_cast("double"))
+        return F.when(F.translate(v, NUMBER_CHARACTERS, "") == "", v.try_cast("double"))
     if kind == "timestamp":
         return parse_timestamp_ntz(v)
     return v

@@ -251,10 +251,7 @@ def test_convert_keeps_types_and_a_failed_parse_keeps_the_folder(spark, scratch)
     assert spark.read.parquet(out).agg(F.max("index")).collect()[0][0] == 3
 
 
-def test_index_is_exact_when_offsets_are_computed_on_the_cluster(spark, scratch, monkeypatch):
-    import farebox.sources.csv as csv_source
-
-    monkeypatch.setattr(csv_source, "MAX_SPLITS_ON_DRIVER", 2)
+def test_index_is_exact_over_many_splits(spark, scratch):
     lines_a = [HEADER] + [row(i) if i % 5 else "" for i in range(1, 300)]
     lines_b = [HEADER] + [row(i) for i in range(500, 700)]
     write(scratch, "yellow_tripdata_2021-02_000.csv", lines_a)
@@ -268,3 +265,28 @@ def test_index_is_exact_when_offsets_are_computed_on_the_cluster(spark, scratch,
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = [float(f"{i}.5") for i in range(1, 300) if i % 5] + [float(f"{i}.5") for i in range(500, 700)]
     assert sorted(got) == list(enumerate(want))
+
+
+@pytest.mark.parametrize("files", [1, 12])
+def test_no_row_is_lost_when_files_split_differently_later(spark, scratch, files):
+    """Executors may come or go between building a load and running it; small files share tasks."""
+    for i in range(files):
+        lines = [HEADER, ""] + [row(n) if n % 7 else "" for n in range(i * 1000, i * 1000 + 12000 // files)]
+        write(scratch, f"yellow_tripdata_2021-02_{i:03}.csv", lines)
+    want = sum(n % 7 > 0 for i in range(files) for n in range(i * 1000, i * 1000 + 12000 // files))
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    spark.conf.set(setting, "2")
+    try:
+        df = read_typed_csv(spark, os.path.join(scratch, "yellow_tripdata_2021-02*"))
+        spark.conf.set(setting, "5")
+        assert sorted(r["index"] for r in df.select("index").collect()) == list(range(want))
+    finally:
+        spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize("column, value", [("passenger_count", " 12 "), ("trip_distance", "0x1p3"), ("trip_distance", " NaN")])
+def test_loosely_written_numbers_are_bad_values(spark, scratch, column, value):
+    fields = row(1).split(",")
+    fields[HEADER.split(",").index(column)] = value
+    path = write(scratch, "yellow_tripdata_2021-01.csv", [HEADER, ",".join(fields)])
+    assert [r.column_name for r in find_bad_lines(spark, path).collect()] == [column]
