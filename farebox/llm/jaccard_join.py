@@ -21,9 +21,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.batches import bound_batches
 from farebox.llm.components import connected_components
 from farebox.llm.shingles import mixed, ngram_hashes, runs, word_hashes
-from farebox.llm.storage import stored
+from farebox.session import stored
 
 _COLUMNS_AT_ONCE = 4096
 
@@ -109,6 +110,7 @@ def join_similar(
     words have no links. Keys are whole numbers; rows with a null key are left
     out, and rows that share a key are one document.
     """
+    bound_batches()
     hasher = MinHasher(*choose_bands(similarity, recall))
 
     def grams_of(content: str | None) -> np.ndarray:

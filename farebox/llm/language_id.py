@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.batches import bound_batches
+
 UNDETERMINED = "und"
 
 _BUCKET_BITS = 15
@@ -79,7 +81,7 @@ def _count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for language, text in zip(batch["lang"], batch["text"]):
             counts[language][-1] += 1
             waiting[language] += ngram_buckets(text)
-            if len(waiting[language]) >= 256:
+            if len(waiting[language]) >= 64:
                 add(language)
     for language, found in counts.items():
         add(language)
@@ -92,6 +94,7 @@ def train_language_model(documents: DataFrame, text: str = "text", lang: str = "
 
     Only the summed counts reach the driver: at most 32,769 for each language.
     """
+    bound_batches()
     labelled = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     counts = (
         labelled.mapInPandas(_count_ngrams, "lang string, bucket long, n long")
@@ -110,6 +113,7 @@ def predict_language(model: LanguageModel, text: Column, documents: DataFrame) -
     Null texts and texts without a letter give ``und`` and 0, as does a model
     that has seen no labelled row. Ties go to the first language by name.
     """
+    bound_batches()
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")

@@ -20,8 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.batches import bound_batches
 from farebox.llm.shingles import ngram_hashes, runs, word_hashes
-from farebox.llm.storage import stored
+from farebox.session import stored
 
 SEED, WINDOW = 8, 12
 _GAP = 0.08  # cost of each word between two matches, in either text
@@ -113,16 +114,14 @@ def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> tuple
 
 def _find_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for start in range(0, len(batch), 1000):
-            part = batch.iloc[start : start + 1000]
-            hashes, places = [], []
-            for text in part["text"]:
-                words = word_hashes(text)[0]
-                at = seeds(words)
-                places.append(at)
-                hashes.append(ngram_hashes(words, SEED)[at].view("int64") if len(at) else at)
-            ids = np.repeat(part["id"].to_numpy(), [len(p) for p in places])
-            yield pd.DataFrame({"id": ids, "place": np.concatenate(places).astype("int32"), "seed": np.concatenate(hashes)})
+        hashes, places = [np.empty(0, "int64")], [np.empty(0, "int64")]
+        for text in batch["text"]:
+            words = word_hashes(text)[0]
+            at = seeds(words)
+            places.append(at)
+            hashes.append(ngram_hashes(words, SEED)[at].view("int64") if len(at) else at)
+        ids = np.repeat(batch["id"].to_numpy(), [len(p) for p in places[1:]])
+        yield pd.DataFrame({"id": ids, "place": np.concatenate(places).astype("int32"), "seed": np.concatenate(hashes)})
 
 
 def _chain_matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,6 +168,7 @@ def repeated_passages(
     Texts that are null or shorter than a seed have no passages. Keys are
     whole numbers and unique; rows with a null key are left out.
     """
+    bound_batches()
     chosen = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
     found = stored(chosen.mapInPandas(_find_seeds, "id long, place int, seed long"), "seeds")
     first = (

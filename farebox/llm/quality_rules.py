@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.batches import bound_batches
+
 SYMBOLS = "#*$%&|<>"
 
 #: What is measured on a text, each a whole number.
@@ -71,6 +73,7 @@ def measure(text: str | None) -> tuple[int, ...]:
 
 def text_measures(text: Column) -> Column:
     """A struct of the :data:`MEASURES`; null and empty texts measure 0 throughout."""
+    bound_batches()
 
     @F.pandas_udf(", ".join(f"{name} long" for name in MEASURES))
     def measures(texts: pd.Series) -> pd.DataFrame:
@@ -163,13 +166,14 @@ def learn_rules(
     ``labelled`` holds the :data:`MEASURES` and a boolean ``bad``; null labels
     take no part. A rule stays if at least ``min_precision`` of the rows that
     it covers and earlier rules don't are bad, on the growing and on the
-    pruning part. Without bad or good rows there are no rules.
+    pruning part; the feature that opened a rule which fails this is not used
+    again. Without bad or good rows there are no rules.
     """
     known = labelled.select(
         F.col(bad).alias("bad"), (F.pmod(F.xxhash64(key), F.lit(3)) == 0).alias("prunes"), *MEASURES
     ).filter(F.col("bad").isNotNull())
     cuts, rules = _thresholds(known), []
-    while len(rules) < max_rules:
+    while len(rules) < max_rules and any(cuts.values()):
         left = known.filter(rejected_by(rules).isNull())
         rule: list[Condition] = []
         while len(rule) < max_conditions:
@@ -189,7 +193,8 @@ def learn_rules(
         worth = lambda n: (counts[n, True, True] - counts[n, False, True]) / max(counts[n, True, True] + counts[n, False, True], 1)
         good = [n for n in lengths if precise(n, True) and precise(n, False) and counts[n, True, True] + counts[n, True, False] >= min_covered]
         if not good:
-            break
+            cuts[rule[0].feature] = []  # what it seemed to tell does not hold on the pruning part
+            continue
         rules.append(rule[: max(good, key=lambda n: (worth(n), -n))])
     return rules
 

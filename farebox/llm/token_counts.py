@@ -16,6 +16,8 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.batches import bound_batches
+
 BLANK = "▁"
 _RUN = re.compile(" +[^ ]*")
 _REMEMBERED = 500_000  # merged words kept by a worker; it starts anew beyond
@@ -66,6 +68,7 @@ def count_tokens(spark: SparkSession, text: Column, model_file: str) -> Column:
 
     ``model_file`` is read where this is called and sent to the executors.
     """
+    bound_batches()
     model = spark.sparkContext.broadcast(Path(model_file).read_bytes())
 
     @F.pandas_udf("long")

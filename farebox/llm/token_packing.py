@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import stored
+from farebox.llm.batches import bound_batches
+from farebox.session import stored
 
 _ID_BYTES = 4
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,6 +50,7 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
 
 def tokenize_partitions(documents: DataFrame, tokenizer_file: str, end_id: int, key: str, text: str) -> DataFrame:
     """Each document's tokens and where they start among those of its partition."""
+    bound_batches()
     spec = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -21,6 +21,7 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.batches import bound_batches
 from farebox.llm.token_counts import BLANK, split_blanks
 
 _UNKNOWN_COST = 10.0  # below the lowest score, for a character that is no piece
@@ -155,6 +156,7 @@ class PieceCodec:
     """Encode and decode columns with one vocabulary file, which is read here and sent to the executors."""
 
     def __init__(self, spark: SparkSession, model_file: str, log_score: Callable[[float], float] = float):
+        bound_batches()
         self._content, self._log_score = spark.sparkContext.broadcast(Path(model_file).read_bytes()), log_score
 
     def _model(self) -> UnigramModel:

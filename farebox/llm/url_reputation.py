@@ -6,7 +6,8 @@ whose prior is the posterior of its registered domain, whose prior is the
 posterior of its suffix, whose prior is the rate of all labelled pages. The
 strength of each prior is estimated from how far the rates below it scatter
 (method of moments). A host is blocked when even the optimistic bound of its
-posterior exceeds the tolerated rate, so a few bad pages never block a host.
+posterior exceeds the tolerated rate. A prior weighs as much as two pages at
+least, so a single bad page does not block a host on a good domain.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import stored
+from farebox.session import stored
 
 #: Second-level labels below which country suffixes register domains (``co.uk``).
 SHARED_SECOND_LEVELS = ("ac", "co", "com", "edu", "gov", "net", "org")
@@ -76,7 +77,7 @@ def _posteriors(children: DataFrame, parents: DataFrame, key: str, parent: str)
         F.sum(F.pow(F.col("bad") - F.col("seen") * F.col("prior"), 2) - F.col("seen") * spread).alias("excess"),
         F.sum(F.col("seen") * (F.col("seen") - 1) * spread).alias("scale"),
     )
-    correlation = F.least(F.greatest(F.coalesce(F.try_divide("excess", "scale"), F.lit(0.0)), F.lit(0.001)), F.lit(0.9))
+    correlation = F.least(F.greatest(F.coalesce(F.try_divide("excess", "scale"), F.lit(0.0)), F.lit(0.001)), F.lit(1 / 3))
     strength = moments.select(1 / correlation - 1).scalar()
     return (
         joined.withColumn("strength", strength)
