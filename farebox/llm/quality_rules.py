@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.batches import bound_batches
+from farebox.session import stored
 
 SYMBOLS = "#*$%&|<>"
 
@@ -129,9 +130,11 @@ def _thresholds(labelled: DataFrame) -> dict[str, list[float]]:
 
 
 def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Condition | None, float]:
-    """The condition with the highest FOIL gain on ``rows``, and its share of bad rows."""
-    place = lambda f: sum((feature_column(f) >= cut).cast("int") for cut in cuts[f])
-    places = F.array(*(F.struct(F.lit(f).alias("feature"), place(f).alias("place")) for f in FEATURES if cuts[f]))
+    """The condition with the highest FOIL gain on ``rows``, and its share of bad rows.
+
+    ``rows`` holds each feature's place among its ``cuts``: how many of them it reaches.
+    """
+    places = F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f"{f}_place").alias("place")) for f in FEATURES if cuts[f]))
     counts = (
         rows.select("bad", F.inline(places)).groupBy("feature", "place")
         .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect()
@@ -173,6 +176,8 @@ def learn_rules(
         F.col(bad).alias("bad"), (F.pmod(F.xxhash64(key), F.lit(3)) == 0).alias("prunes"), *MEASURES
     ).filter(F.col("bad").isNotNull())
     cuts, rules = _thresholds(known), []
+    place = {f"{f}_place": F.lit(0) + sum((feature_column(f) >= cut).cast("int") for cut in cuts[f]) for f in FEATURES}
+    known = stored(known.withColumns(place), "labelled")  # read again for every condition
     while len(rules) < max_rules and any(cuts.values()):
         left = known.filter(rejected_by(rules).isNull())
         rule: list[Condition] = []
