@@ -8,22 +8,6 @@ from pyspark.sql import functions as F
 from farebox.functions.nulls import null_if_token
 from farebox.functions.scalar import zone_label
 
-# Largest dimension we hand to every executor as a broadcast hash table.
-# The zone lookup has a few hundred rows; anything beyond this bound is
-# joined by the planner's own strategy (sort-merge or adaptive broadcast).
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_checked(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast only after checking its row count.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned unmarked, so the join shuffles instead of exhausting memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def zone_labels(zones: DataFrame) -> DataFrame:
     """``(LocationID, label)`` for every zone of the lookup.
 
@@ -35,16 +19,15 @@ def zone_labels(zones: DataFrame) -> DataFrame:
     return zones.select(F.col("LocationID"), zone_label(borough, zone).alias("label"))
 
 
-def join_zone(trips: DataFrame, labels: DataFrame, key: str, label_name: str, checked: bool = True) -> DataFrame:
+def join_zone(trips: DataFrame, labels: DataFrame, key: str, label_name: str) -> DataFrame:
     """Inner equi-join of trips to one role of the zone dimension.
 
     ``labels`` is the output of :func:`zone_labels`. A NULL key, or a key that
     names no zone, drops the trip. The dimension's columns are renamed per
-    role first, so the same lookup can join twice without ambiguity.
+    role first, so the same lookup can join twice without ambiguity. Spark
+    broadcasts the dimension while it is below its own size limit.
     """
     side = labels.select(F.col("LocationID").alias(f"_{label_name}_id"), F.col("label").alias(label_name))
-    if checked:
-        side = broadcast_checked(side)
     return trips.join(side, trips[key] == side[f"_{label_name}_id"], "inner").drop(f"_{label_name}_id")
 
 
@@ -54,11 +37,5 @@ def join_route(
     pickup_key: str = "PULocationID",
     dropoff_key: str = "DOLocationID",
 ) -> DataFrame:
-    """Join the zone dimension twice, as pickup and as drop-off; both must match.
-
-    The dimension's size is checked once for both roles.
-    """
-    n = labels.limit(MAX_BROADCAST_ROWS + 1).count()
-    small = n <= MAX_BROADCAST_ROWS
-    out = join_zone(trips, F.broadcast(labels) if small else labels, pickup_key, "pickup_loc", checked=False)
-    return join_zone(out, F.broadcast(labels) if small else labels, dropoff_key, "dropoff_loc", checked=False)
+    """Join the zone dimension twice, as pickup and as drop-off; both must match."""
+    return join_zone(join_zone(trips, labels, pickup_key, "pickup_loc"), labels, dropoff_key, "dropoff_loc")

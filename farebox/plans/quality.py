@@ -8,8 +8,8 @@ zone IDs name no zone.
 One shuffle does it all: rows are grouped by their full content (so exact
 repeats are counted exactly, and map-side partial aggregation collapses them
 before the shuffle), each distinct row's flags are computed once, and the
-per-file totals are summed from the groups. The zone lookup is a broadcast
-after its size check.
+per-file totals are summed from the groups. Spark broadcasts the
+zone lookup while it is small.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import broadcast_checked
-
 
 def file_month_start(source_file: str = "source_file"):
     """First midnight of the month a ``<kind>_tripdata_YYYY-MM.*`` file delivers."""
@@ -34,7 +32,7 @@ def trip_file_quality(trips: DataFrame, zones: DataFrame, pickup_col: str, dropo
     cols = [F.col(f"`{c}`") for c in trips.columns]
     groups = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
 
-    ids = broadcast_checked(zones.select(F.col("LocationID").alias("_zone")).distinct())
+    ids = zones.select(F.col("LocationID").alias("_zone")).distinct()
     pu = ids.select(F.col("_zone").alias("_pu_zone"))
     do = ids.select(F.col("_zone").alias("_do_zone"))
     g = groups.join(pu, F.col("PULocationID") == F.col("_pu_zone"), "left")

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.operators.joins import broadcast_checked
 from farebox.plans import trips as q
 from farebox.sinks.tables import create_empty_table, overwrite_partitions, replace_table, table_exists
 
@@ -79,7 +78,7 @@ def merge_changed_groups(changed: DataFrame, table: str, keys: list[str], day_co
     if len(days) <= MAX_DAYS_AS_FILTER:
         current = current.where(F.col(day_col).isin(days))
     else:
-        current = current.join(broadcast_checked(changed.select(day_col).distinct()), day_col, "left_semi")
+        current = current.join(changed.select(day_col).distinct(), day_col, "left_semi")
     kept = current.join(changed.select(*keys), keys, "left_anti")
     merged = kept.unionByName(changed).checkpoint(eager=True)
     overwrite_partitions(merged, table)
