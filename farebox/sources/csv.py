@@ -28,7 +28,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,6 +78,7 @@ class NumberedLines:
     groups: list[HeaderGroup]
     files: list[tuple[str, str, int]]  # (file_path, file_name, gid) in file-name order
     data_rows: int = 0  # data rows of all files together
+    refused: dict[str, str] = field(default_factory=dict)  # file name and fault of headers that were refused
 
     @property
     def lines(self) -> DataFrame:
@@ -119,11 +120,14 @@ def _parse_header(text: str) -> tuple[str, ...]:
 def number_lines(
     raw: DataFrame,
     profile_for: Callable[[str], Profile],
+    header_fault: Callable[[tuple[str, ...]], str | None] | None = None,
 ) -> NumberedLines:
     """Number the lines of ``raw`` (from :func:`scan_text_lines`).
 
     ``profile_for`` maps a file name to its profile; files are grouped by
-    profile and header.
+    profile and header. A file without a header on line 0 is an error. With
+    ``header_fault``, which names what is wrong with a header's columns, such
+    files and those with a fault are left out and listed as ``refused``.
     """
     spark = raw.sparkSession
     t = raw.select(
@@ -147,14 +151,14 @@ def number_lines(
         F.min("_nb").alias("nb0"),
         F.min_by("line", "_mid").alias("first_line"),
     )
-    return _with_offsets(spark, t, stored(splits, "csv-splits"), profile_for)
+    return _with_offsets(spark, t, stored(splits, "csv-splits"), profile_for, header_fault)
 
 
 OFFSET_SCHEMA = ("file_path string, block_start long, mid0 long, nb0 long, lines_before long, "
                  "nb_before long, gid int, rows_before long")
 
 
-def _group_files(file_rows, profile_for: Callable[[str], Profile]):
+def _group_files(file_rows, profile_for: Callable[[str], Profile], header_fault=None):
     """Header groups and per-file offsets from one row per file in file-name order.
 
     Each row has ``file_path``, ``file_name``, ``n_nb`` (non-blank lines) and
@@ -163,12 +167,17 @@ def _group_files(file_rows, profile_for: Callable[[str], Profile]):
     groups: dict[tuple[str, tuple[str, ...]], HeaderGroup] = {}
     files: list[tuple[str, str, int]] = []
     per_file: dict[str, tuple[int, int]] = {}
+    refused: dict[str, str] = {}
     rows_before = 0
     for r in file_rows:
-        if r["n_nb"] == 0 or not r["header"]:
+        if not r["header"] and not header_fault:
             raise CsvLoadError(f"{r['file_name']}: no header on line 0")
+        cols = _parse_header(r["header"]) if r["header"] else ()
+        fault = header_fault and (header_fault(cols) if cols else "no_header")
+        if fault:
+            refused[r["file_name"]] = fault
+            continue
         profile = profile_for(r["file_name"])
-        cols = _parse_header(r["header"])
         key = (profile.name, cols)
         if key not in groups:
             groups[key] = HeaderGroup(len(groups), profile, cols)
@@ -176,10 +185,10 @@ def _group_files(file_rows, profile_for: Callable[[str], Profile]):
         files.append((r["file_path"], r["file_name"], gid))
         per_file[r["file_path"]] = (gid, rows_before)
         rows_before += r["n_nb"] - 1
-    return sorted(groups.values(), key=lambda g: g.gid), files, per_file, rows_before
+    return sorted(groups.values(), key=lambda g: g.gid), files, per_file, rows_before, refused
 
 
-def _with_offsets(spark: SparkSession, t: DataFrame, splits: DataFrame, profile_for) -> NumberedLines:
+def _with_offsets(spark: SparkSession, t: DataFrame, splits: DataFrame, profile_for, header_fault) -> NumberedLines:
     """Place each split in its file: prefix sums run as windows per file."""
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
@@ -193,14 +202,14 @@ def _with_offsets(spark: SparkSession, t: DataFrame, splits: DataFrame, profile_
     )
     # One row per input file, the same listing Spark keeps on the driver.
     file_rows = sorted((r.asDict() for r in per_file.collect()), key=lambda r: (r["file_name"], r["file_path"]))
-    groups, files, per_file_info, data_rows = _group_files(file_rows, profile_for)
+    groups, files, per_file_info, data_rows, refused = _group_files(file_rows, profile_for, header_fault)
     file_df = F.broadcast(spark.createDataFrame(
         [(p, gid, before) for p, (gid, before) in per_file_info.items()],
         "file_path string, gid int, rows_before long"))
     offsets = splits.join(file_df, "file_path").select(
         "file_path", "block_start", "mid0", "nb0", "lines_before", "nb_before", "gid", "rows_before"
     )
-    return NumberedLines(t, offsets, groups, files, data_rows)
+    return NumberedLines(t, offsets, groups, files, data_rows, refused)
 
 
 def _kind(dtype: T.DataType) -> str | None:

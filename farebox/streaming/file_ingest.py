@@ -33,13 +33,25 @@ def _start(stream: DataFrame, handler, checkpoint: str, files_per_batch: int | N
 
 
 def csv_batch_loader(table: str, profile: Profile, columns: Sequence[str]):
-    """The ``foreachBatch`` body for CSV files: load clean files, reject the rest."""
+    """The ``foreachBatch`` body for CSV files: load clean files, reject the rest.
+
+    A header without one of the profile's timestamps, or with a column that
+    the table lacks, rejects its file on line 0, as does a missing header.
+    """
+
+    def header_fault(header: tuple[str, ...]) -> str | None:
+        if not set(profile.timestamps) <= set(header):
+            return "missing_column"
+        return None if set(header) <= set(columns) else "unknown_column"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        numbered = number_lines(batch, lambda _n: profile)
+        numbered = number_lines(batch, lambda _n: profile, header_fault)
+        record_files(spark, table, [(n, "rejected", 0, fault, 0) for n, fault in numbered.refused.items()])
+        if not numbered.files:
+            return
         parsed = parse_lines(numbered)
         bad_line = F.when(F.col("problem").isNotNull(), F.col("line_no"))
         outcome = {

@@ -10,6 +10,7 @@ import os
 import shutil
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.jobs.backfill import (
@@ -109,6 +110,24 @@ def test_csv_stream_survives_restart_and_rejects_bad_files(spark, scratch):
     assert spark.table(table).where("airport_fee IS NOT NULL").count() == 0
 
 
+@pytest.mark.parametrize("together", [False, True])
+def test_csv_stream_rejects_bad_headers_and_goes_on(spark, scratch, together):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    write(landing, "yellow_tripdata_2021-01.csv", ["", HEADER, row(1)])
+    write(landing, "yellow_tripdata_2021-02.csv", ["VendorID,trip_distance", "1,2.5"])
+    write(landing, "yellow_tripdata_2021-03.csv", [HEADER + ",surprise", row(1) + ",7"])
+    write(landing, "yellow_tripdata_2021-04.csv", [HEADER, row(1), row(2)])
+    table = f"{new_db(spark)}.yellow_taxi_data"
+    stream_csv_files(spark, landing, table, os.path.join(scratch, "ckpt"), files_per_batch=4 if together else 1,
+                     available_now=True).awaitTermination()
+    ledger = read_result(spark, ledger_name(table)).orderBy("file_name").collect()
+    assert [(r.status, r.rows, r.problem, r.line_no) for r in ledger] == [
+        ("rejected", 0, "no_header", 0), ("rejected", 0, "missing_column", 0), ("rejected", 0, "unknown_column", 0),
+        ("loaded", 2, None, None)]
+    assert read_result(spark, table).count() == 2
+
+
 def test_parquet_stream_appends_each_file_once(spark, scratch):
     src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "yellow_trips.parquet"))
     landing = os.path.join(scratch, "landing")
