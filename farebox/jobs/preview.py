@@ -36,7 +36,7 @@ def preview_rows(spark: SparkSession, base: str, year: int = 2021, month: int =
     path = trip_month_path(base, year, month, kind)
     prof = choose_profile(path)
     files = sorted(spark.read.format("text").load(path).inputFiles(), key=_name)
-    types: dict[str, T.DataType] | None = None
+    types: dict[str, T.DataType] = {}
     frames = []
     taken = 0
     for f in files:
@@ -44,11 +44,9 @@ def preview_rows(spark: SparkSession, base: str, year: int = 2021, month: int =
             break
         numbered = number_lines(scan_text_lines(spark, f), lambda _name: prof)
         parsed = parse_lines(numbered)
-        if types is None:
-            types = {}
-            if any(prof.declared(c) is None for c in parsed.columns):
-                whole = parse_lines(number_lines(scan_text_lines(spark, path), lambda _name: prof))
-                types = infer_undeclared(whole, prof)
+        if any(prof.declared(c) is None and c not in types for c in parsed.columns):
+            whole = parse_lines(number_lines(scan_text_lines(spark, path), lambda _name: prof))
+            types = infer_undeclared(whole, prof)
         want = n - taken
         parsed.df = parsed.df.where(F.col("data_no") < F.lit(int(want)))
         rows = typed_rows(parsed, prof, inferred=types)

@@ -24,6 +24,10 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def _rename(spark: SparkSession, name: str, to: str) -> None:
+    spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(to)}")
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -38,15 +42,17 @@ def replace_table(
     """Replace table ``name`` with the rows of ``df``, schema taken from ``df``.
 
     The rows go to a staging table ``<name>__staging_<id>`` in the same
-    database; only after that write commits is the old table dropped and the
-    staging table renamed. A failed write drops the staging table it made and
-    re-raises, leaving the old table intact. ``batch_rows`` caps the rows per
+    database. Only after that write commits is the old table set aside as
+    ``<name>__old_<id>``, the staging table renamed, and the old table dropped
+    last. A failure before that drops the staging table, gives the old table
+    its name back and re-raises. ``batch_rows`` caps the rows per
     written file, the unit of each write batch.
     """
     spark = df.sparkSession
     db, bare = _split(name)
-    staging_bare = f"{bare}__staging_{uuid.uuid4().hex[:12]}"
-    staging = f"{db}.{staging_bare}" if db else staging_bare
+    run = uuid.uuid4().hex[:12]
+    staging, old = (".".join(filter(None, [db, f"{bare}__{use}_{run}"])) for use in ("staging", "old"))
+    replaces = False
     writer = df.write.format("parquet").mode("errorifexists")
     if batch_rows:
         writer = writer.option("maxRecordsPerFile", int(batch_rows))
@@ -56,11 +62,17 @@ def replace_table(
         writer = writer.partitionBy(*partition_by)
     try:
         writer.saveAsTable(staging)
+        if table_exists(spark, name):
+            _rename(spark, name, old)
+            replaces = True
+        _rename(spark, staging, name)
     except BaseException:
+        if replaces:
+            _rename(spark, old, name)
         spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+    if replaces:
+        spark.sql(f"DROP TABLE {_quote(old)}")
     # The new table lives where the old one did; drop cached file listings.
     spark.catalog.refreshTable(name)
 

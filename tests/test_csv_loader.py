@@ -20,6 +20,7 @@ from farebox.jobs.ingest import ingest
 from farebox.jobs.preview import preview_rows
 from farebox.jobs.validate import find_bad_lines, quarantine_bad_lines
 from farebox.profiles import GREEN, YELLOW, ZONES, choose_profile
+from farebox.sinks import tables
 from farebox.sources.csv import CsvLoadError, read_source, read_typed_csv
 
 HEADER = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,"
@@ -174,6 +175,25 @@ def test_replace_append_and_failed_replace(spark, scratch):
     assert [x.name for x in spark.catalog.listTables(db)] == ["yellow_taxi_data"]
 
 
+@pytest.mark.parametrize("fails_at", [1, 2])
+def test_a_replace_that_stops_between_renames_keeps_the_old_table(spark, monkeypatch, fails_at):
+    db = table_name(spark)
+    tables.replace_table(spark.range(3), f"{db}.t")
+    rename, calls = tables._rename, []
+
+    def failing(*args):
+        calls.append(args)
+        if len(calls) == fails_at:
+            raise RuntimeError("made up for the test")
+        rename(*args)
+
+    monkeypatch.setattr(tables, "_rename", failing)
+    with pytest.raises(RuntimeError):
+        tables.replace_table(spark.range(5), f"{db}.t")
+    assert spark.table(f"{db}.t").count() == 3
+    assert [x.name for x in spark.catalog.listTables(db)] == ["t"]
+
+
 def test_append_pads_missing_columns_and_rejects_extra(spark, scratch):
     db = table_name(spark)
     t = f"{db}.trips"
@@ -239,6 +259,13 @@ def test_preview_takes_first_rows_by_index(spark, scratch):
     assert got == [(0, 1.5), (1, 1.5), (2, 2.5), (3, 3.5), (4, 4.5)]
 
 
+def test_preview_reaches_a_file_with_more_columns(spark, scratch):
+    write(scratch, "yellow_tripdata_2021-01_000.csv", [HEADER, row(1)])
+    write(scratch, "yellow_tripdata_2021-01_001.csv", [HEADER + ",surprise", row(2) + ",7"])
+    got = [(r["index"], r.surprise) for r in preview_rows(spark, scratch, 2021, 1, 5).collect()]
+    assert got == [(0, None), (1, 7)]
+
+
 def test_convert_keeps_types_and_a_failed_parse_keeps_the_folder(spark, scratch):
     out = os.path.join(scratch, "converted")
     good = write(scratch, "yellow_tripdata_2021-01.csv", [HEADER] + [row(i) for i in range(4)])
