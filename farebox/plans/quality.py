@@ -5,11 +5,9 @@ file is: exact repeated rows, pickups outside the file's month, drop-offs
 not after pickup, zero, negative or NaN distances, refunds and trips whose
 zone IDs name no zone.
 
-One shuffle does it all: rows are grouped by their full content (so exact
-repeats are counted exactly, and map-side partial aggregation collapses them
-before the shuffle), each distinct row's flags are computed once, and the
-per-file totals are summed from the groups. Spark broadcasts the
-zone lookup while it is small.
+The counts need no shuffle of the rows. Repeats are found by a 64-bit hash of
+each row: only rows whose hash occurs again are compared in full, so repeats
+are counted exactly and a feed with few of them moves little data.
 """
 
 from __future__ import annotations
@@ -17,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.session import stored
+
 
 def file_month_start(source_file: str = "source_file"):
     """First midnight of the month a ``<kind>_tripdata_YYYY-MM.*`` file delivers."""
@@ -29,13 +29,16 @@ def trip_file_quality(trips: DataFrame, zones: DataFrame, pickup_col: str, dropo
     earlier row of the file), ``outside_file_month``, ``dropoff_not_after_pickup``,
     ``bad_distance`` (zero, negative or NaN), ``refunds`` (negative total) and
     ``unknown_zone`` (pickup or drop-off ID NULL or not in the lookup)."""
-    cols = [F.col(f"`{c}`") for c in trips.columns]
-    groups = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    hashed = trips.withColumn("_hash", F.xxhash64(*(F.col(f"`{c}`") for c in trips.columns)))
+    # Stored, so that Spark knows its size before it decides how to join.
+    again = stored(hashed.groupBy("_hash").count().filter("count > 1").select("_hash"), "repeated-hashes")
+    alike = hashed.join(again, "_hash", "left_semi").groupBy(*(F.col(f"`{c}`") for c in trips.columns)).count()
+    repeats = alike.groupBy(F.col("source_file").alias("_file")).agg(F.sum(F.col("count") - 1).alias("_repeats"))
 
     ids = zones.select(F.col("LocationID").alias("_zone")).distinct()
     pu = ids.select(F.col("_zone").alias("_pu_zone"))
     do = ids.select(F.col("_zone").alias("_do_zone"))
-    g = groups.join(pu, F.col("PULocationID") == F.col("_pu_zone"), "left")
+    g = trips.join(pu, F.col("PULocationID") == F.col("_pu_zone"), "left")
     g = g.join(do, F.col("DOLocationID") == F.col("_do_zone"), "left")
 
     start = file_month_start()
@@ -49,7 +52,7 @@ def trip_file_quality(trips: DataFrame, zones: DataFrame, pickup_col: str, dropo
         "refunds": ~F.isnan(F.col("total_amount")) & (F.col("total_amount") < 0),
         "unknown_zone": F.col("_pu_zone").isNull() | F.col("_do_zone").isNull(),
     }
-    n = F.col("_n")
-    aggs = [F.sum(n).alias("rows"), F.sum(n - 1).alias("repeated_rows")]
-    aggs += [F.sum(F.when(cond, n).otherwise(0)).alias(name) for name, cond in flags.items()]
-    return g.groupBy("source_file").agg(*aggs)
+    counts = g.groupBy("source_file").agg(
+        F.count("*").alias("rows"), *(F.count_if(cond).alias(name) for name, cond in flags.items()))
+    return counts.join(repeats, F.col("source_file").eqNullSafe(F.col("_file")), "left").select(
+        "source_file", "rows", F.coalesce("_repeats", F.lit(0)).alias("repeated_rows"), *flags)

@@ -276,6 +276,11 @@ def test_convert_keeps_types_and_a_failed_parse_keeps_the_folder(spark, scratch)
         convert_csv_to_parquet(spark, bad, out)
     assert spark.read.parquet(out).count() == 4
     assert spark.read.parquet(out).agg(F.max("index")).collect()[0][0] == 3
+    assert os.listdir(scratch).count("converted") == 1 and not [f for f in os.listdir(scratch) if ".new-" in f]
+    more = write(scratch, "yellow_tripdata_2021-02.csv", [HEADER] + [row(i) for i in range(6)])
+    assert convert_csv_to_parquet(spark, more, out).count() == 6
+    [before] = [f for f in os.listdir(scratch) if ".before-" in f]
+    assert spark.read.parquet(os.path.join(scratch, before)).count() == 4
 
 
 def test_index_is_exact_over_many_splits(spark, scratch):
