@@ -11,6 +11,7 @@ whatever point the previous run stopped at. Files are loaded in groups of
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.nulls import nan_as_null
 from farebox.profiles import YELLOW, Profile
-from farebox.sinks.tables import create_empty_table, overwrite_partitions, table_exists
+from farebox.sinks.tables import align_to_table, create_empty_table, overwrite_partitions, table_exists
 from farebox.sources.csv import number_lines, parse_lines, scan_text_lines, typed_rows
 
 LEDGER_SCHEMA = T.StructType([
@@ -126,6 +127,32 @@ def backfill_files(
     return BackfillResult(loaded, skipped, [])
 
 
+def reload_file(spark: SparkSession, path: str, table: str, load: Callable[[list[str]], DataFrame]) -> None:
+    """Replace the rows of a file that was delivered again; all other files' rows stay.
+
+    The new rows are written to a folder of their own within the table. Then
+    one catalog change points the file's partition there, so readers find the
+    old delivery or the new one, never a part. After a stop at any point, run
+    it again. The folder of the old delivery stays until the table is dropped.
+    """
+    name = _base_name(path)
+    create_empty_table(load([path]), table, partition_by=["source_file"], options=DYNAMIC)
+    location = spark.sql(f"DESCRIBE FORMATTED {table}").filter("col_name = 'Location'").first().data_type
+    folder = f"{location}/_reloaded/{uuid.uuid4().hex}"
+    align_to_table(load([path]), table).drop("source_file").write.parquet(folder)
+    rows = spark.read.parquet(folder).count()
+    partition = f"PARTITION (source_file = {_quoted(name)})"
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {_quoted(folder)}")
+    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_quoted(folder)}")
+    spark.catalog.refreshTable(table)
+    record_files(spark, table, [(name, "loaded", rows, None, None)])
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def load_csv_files(spark: SparkSession, paths: list[str], profile: Profile = YELLOW_WITH_AIRPORT_FEE,
                    columns: Sequence[str] | None = None) -> DataFrame:
     """Typed rows of CSV files with ``source_file`` and a per-file ``index``.

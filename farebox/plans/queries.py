@@ -9,11 +9,13 @@ Green questions read ``lpep_pickup_datetime``, yellow ones
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.plans import feeds
 from farebox.plans import trips as q
 from farebox.plans.quality import trip_file_quality as file_quality
 from farebox.sinks.tables import replace_table
-from farebox.session import run_database
+from farebox.session import run_database, stored
 from farebox.sources.parquet import read_parquet
 
 GREEN_PICKUP = "lpep_pickup_datetime"
@@ -134,3 +136,34 @@ def green_trip_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_route_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Green revenue per pickup month and route."""
     return q.monthly_route_revenue(_green(spark, tables_dir), _zones(spark, tables_dir), GREEN_PICKUP)
+
+
+def clean_trips(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Write each plausible yellow trip once to ``yellow_trips_clean`` and read it back.
+
+    The others go to ``yellow_trips_quarantine`` with the rules they break.
+    Without ``database`` both tables are in one of this session's own.
+    """
+    database = database or run_database(spark)
+    trips = _yellow(spark, tables_dir)
+    checked = stored(feeds.check_trips(trips, _zones(spark, tables_dir), YELLOW_PICKUP), "checked-trips")
+    plausible = F.size("broken_rules") == 0
+    replace_table(checked.filter(~plausible), f"{database}.yellow_trips_quarantine")
+    replace_table(checked.filter(plausible).select(trips.columns), f"{database}.yellow_trips_clean")
+    return spark.table(f"{database}.yellow_trips_clean")
+
+
+def combine_trip_feeds(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Write the yellow and green feeds as one table with shared column names and read it back.
+
+    Without ``table`` the rows go to ``all_trips`` in a database of this session's own.
+    """
+    table = table or f"{run_database(spark)}.all_trips"
+    replace_table(feeds.combine_feeds(_yellow(spark, tables_dir), _green(spark, tables_dir)), table)
+    return spark.table(table)
+
+
+def route_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and slow yellow travel times per route and hour of pickup."""
+    return feeds.route_travel_times(
+        _yellow(spark, tables_dir), _zones(spark, tables_dir), YELLOW_PICKUP, "tpep_dropoff_datetime")

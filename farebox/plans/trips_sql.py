@@ -220,3 +220,46 @@ JOIN z zdo ON t.DOLocationID = zdo.LocationID
 GROUP BY 1, 3, 4
 ORDER BY total_amount DESC NULLS FIRST
 """
+
+_YELLOW_DOUBLES = ("trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+                   "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee")
+_NO_NAN = "SELECT * REPLACE ({}) FROM {}"
+
+
+def _without_nan(table: str, doubles: tuple[str, ...]) -> str:
+    return _NO_NAN.format(", ".join(f"{_nan(c)} AS {c}" for c in doubles), table)
+
+
+CLEAN_TRIPS_SQL = f"""
+SELECT DISTINCT * FROM ({_without_nan("yellow_trips", _YELLOW_DOUBLES)})
+WHERE strftime(tpep_pickup_datetime, '%Y-%m') = regexp_extract(source_file, '_tripdata_(\\d{{4}}-\\d{{2}})', 1)
+  AND trip_distance < 100
+  AND PULocationID IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
+  AND DOLocationID IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
+"""
+
+_SHARED = """VendorID, {0}_pickup_datetime AS pickup_datetime, {0}_dropoff_datetime AS dropoff_datetime, passenger_count,
+       trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra,
+       mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge"""
+COMBINE_TRIP_FEEDS_SQL = f"""
+SELECT 'yellow' AS service, {_SHARED.format("tpep")}, Airport_fee, NULL::DOUBLE AS ehail_fee, NULL::BIGINT AS trip_type, source_file
+FROM ({_without_nan("yellow_trips", _YELLOW_DOUBLES)})
+UNION ALL
+SELECT 'green', {_SHARED.format("lpep")}, NULL, ehail_fee, trip_type, source_file
+FROM ({_without_nan("green_trips", _GREEN_DOUBLES)})
+"""
+
+ROUTE_TRAVEL_TIMES_SQL = f"""
+WITH z AS ({ZONE_LABELS_SQL}),
+t AS (
+  SELECT zpu.label AS pickup_loc, zdo.label AS dropoff_loc, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+         epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) AS took
+  FROM yellow_trips JOIN z zpu ON PULocationID = zpu.LocationID JOIN z zdo ON DOLocationID = zdo.LocationID
+  WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+),
+s AS (SELECT pickup_loc, dropoff_loc, pickup_hour, list_sort(list(took)) AS all_took FROM t GROUP BY ALL)
+SELECT pickup_loc, dropoff_loc, pickup_hour, len(all_took) AS trips,
+       all_took[(len(all_took) + 1) // 2] / 1e6 AS median_seconds,
+       all_took[(9 * len(all_took) + 9) // 10] / 1e6 AS p90_seconds
+FROM s
+"""

@@ -13,6 +13,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.jobs.audit import audit_loaded_rows
 from farebox.jobs.backfill import (
     backfill_files,
     ledger_name,
@@ -20,6 +21,7 @@ from farebox.jobs.backfill import (
     load_csv_files,
     load_parquet_files,
     recorded_files,
+    reload_file,
     write_file_rows,
 )
 from farebox.plans import trips as q
@@ -189,3 +191,42 @@ def test_streamed_question_equals_batch_after_restart(spark, scratch):
     want = sorted(tuple(r) for r in q.daily_route_revenue(green, zones, "lpep_pickup_datetime").collect())
     assert 0 < partial <= len(want)
     assert got == want
+
+
+def test_reload_replaces_one_file_and_survives_a_failure(spark, scratch):
+    table = f"{new_db(spark)}.trips"
+    load = lambda group: load_parquet_files(spark, group)
+
+    def deliver(folder, month, ids):
+        path = os.path.join(scratch, folder, f"trips_{month}.parquet")
+        spark.createDataFrame([(i,) for i in ids], "VendorID long").write.parquet(path)
+        return path
+
+    def held():
+        return sorted((r.source_file[6:8], r.VendorID) for r in spark.table(table).collect())
+
+    files = [deliver("first", "01", [1, 2]), deliver("first", "02", [3])]
+    backfill_files(spark, files, table, load)
+    corrected = deliver("second", "01", [7])
+    failing = lambda group: load(group).withColumn("VendorID", F.col("VendorID") + F.raise_error(F.lit("stop")).cast("long"))
+    with pytest.raises(Exception, match="stop"):
+        reload_file(spark, corrected, table, failing)
+    assert held() == [("01", 1), ("01", 2), ("02", 3)]
+    for _ in range(2):
+        reload_file(spark, corrected, table, load)
+        assert held() == [("01", 7), ("02", 3)]
+    assert backfill_files(spark, files, table, load).loaded == []
+    reload_file(spark, deliver("third", "01", []), table, load)
+    assert held() == [("02", 3)]
+
+
+def test_audit_names_each_fault_once(spark):
+    schema = "source_file string, index long, flag string, amount double"
+    files = spark.createDataFrame([("a", i, None, float(i)) for i in range(5)] + [("b", 0, "Y", None)], schema)
+    table = spark.createDataFrame(
+        [("a", 0, None, 0.0), ("a", 1, None, 1.0), ("a", 1, None, 9.0), ("a", 2, None, None), ("a", 3, "", 3.0),
+         ("a", 9, None, 9.0), ("a", 9, None, 9.0)], schema)
+    found = {(r.source_file, r["index"]): r.finding for r in audit_loaded_rows(files, table).collect()}
+    assert found == {("a", 1): "repeated", ("a", 2): "altered", ("a", 3): "altered", ("a", 4): "missing",
+                     ("a", 9): "unexpected", ("b", 0): "missing"}
+    assert audit_loaded_rows(files, files).isEmpty()
