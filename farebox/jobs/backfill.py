@@ -59,14 +59,16 @@ def ensure_ledger(spark: SparkSession, table: str) -> str:
     return name
 
 
-def recorded_files(spark: SparkSession, table: str, status: str | None = None) -> set[str]:
-    """Names of the files the ledger holds, optionally of one status."""
+def recorded_files(spark: SparkSession, table: str, status: str | None = None, among: Sequence[str] | None = None) -> set[str]:
+    """Names of the files the ledger holds, optionally of one status or only those ``among`` some names."""
     name = ledger_name(table)
     if not table_exists(spark, name):
         return set()
     df = spark.table(name)
     if status:
         df = df.where(F.col("status") == status)
+    if among is not None:
+        df = df.where(F.col("file_name").isin(list(among)))
     return {r.file_name for r in df.select("file_name").distinct().collect()}
 
 
@@ -110,8 +112,8 @@ def backfill_files(
     ``load`` turns a group of paths into rows with a ``source_file`` column.
     ``stop_after`` ends the run after that many groups (to pause a backfill).
     """
-    done = recorded_files(spark, table, "loaded")
     ordered = sorted(paths, key=_base_name)
+    done = recorded_files(spark, table, "loaded", among=[_base_name(p) for p in ordered])
     pending = [p for p in ordered if _base_name(p) not in done]
     skipped = [_base_name(p) for p in ordered if _base_name(p) in done]
     loaded: list[str] = []

@@ -39,10 +39,6 @@ from farebox.functions.scalar import TIMESTAMP_TEXT, parse_timestamp_ntz
 from farebox.profiles import Profile, choose_profile
 from farebox.session import stored
 
-# Up to this many files, lines of several header groups are typed only for
-# their own group, told apart by a set lookup on the file path.
-MAX_FILES_FOR_GROUP_LOOKUP = 10_000
-
 INTEGER_CHARACTERS = "0123456789+-"
 NUMBER_CHARACTERS = INTEGER_CHARACTERS + ".eE"
 INTEGER_TEXT = r"^[+-]?\d+(\.0*)?$"
@@ -75,6 +71,7 @@ class NumberedLines:
 
     scan: DataFrame  # file_path, file_name, block_start, line, _mid, _nb
     offsets: DataFrame  # one row per split
+    file_groups: DataFrame  # file_path, gid, rows_before: one row per file
     groups: list[HeaderGroup]
     files: list[tuple[str, str, int]]  # (file_path, file_name, gid) in file-name order
     data_rows: int = 0  # data rows of all files together
@@ -203,13 +200,14 @@ def _with_offsets(spark: SparkSession, t: DataFrame, splits: DataFrame, profile_
     # One row per input file, the same listing Spark keeps on the driver.
     file_rows = sorted((r.asDict() for r in per_file.collect()), key=lambda r: (r["file_name"], r["file_path"]))
     groups, files, per_file_info, data_rows, refused = _group_files(file_rows, profile_for, header_fault)
-    file_df = F.broadcast(spark.createDataFrame(
+    # Stored, so that Spark knows its size before it decides how to join.
+    file_df = stored(spark.createDataFrame(
         [(p, gid, before) for p, (gid, before) in per_file_info.items()],
-        "file_path string, gid int, rows_before long"))
+        "file_path string, gid int, rows_before long").coalesce(1), "csv-files")
     offsets = splits.join(file_df, "file_path").select(
         "file_path", "block_start", "mid0", "nb0", "lines_before", "nb_before", "gid", "rows_before"
     )
-    return NumberedLines(t, offsets, groups, files, data_rows, refused)
+    return NumberedLines(t, offsets, file_df, groups, files, data_rows, refused)
 
 
 def _kind(dtype: T.DataType) -> str | None:
@@ -348,17 +346,10 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
                 typed_at.setdefault((pos, kind), f"_t{len(typed_at)}")
                 needed_by.setdefault((pos, kind), []).append(g.gid)
 
-    # With several header groups and a bounded file list, each line is typed
-    # only for its own group: the group comes from its file path.
-    gated = 1 < len(groups) and len(numbered.files) <= MAX_FILES_FOR_GROUP_LOOKUP
-    gid_col = []
+    # With several header groups, each line is typed only for its own group.
+    gated = len(groups) > 1
     if gated:
-        whens = []
-        for g in groups:
-            paths = ", ".join(sql_string(p) for p, _n, gid in numbered.files if gid == g.gid)
-            whens.append(f"WHEN file_path IN ({paths}) THEN {g.gid}")
-        gid_col = [f"CASE {' '.join(whens)} END AS _sgid"]
-        t = t.selectExpr(*scan_cols, "_fc", *fields, *gid_col)
+        t = t.join(numbered.file_groups.select("file_path", F.col("gid").alias("_sgid")), "file_path")
 
     def typed_for(pos: int, kind: str) -> str:
         value = typed_sql(fields[pos], kind)

@@ -53,35 +53,30 @@ def run_complete(result: DataFrame, table: str, checkpoint: str, available_now:
     return writer.start()
 
 
-# Days one micro-batch may touch before the merge reads them through a join
-# instead of a literal partition filter.
-MAX_DAYS_AS_FILTER = 10_000
-
-
 def merge_changed_groups(changed: DataFrame, table: str, keys: list[str], day_col: str) -> None:
     """Write groups whose values changed into a result table partitioned by day.
 
     Only the days the changed groups fall on are rewritten: their current
-    rows minus the changed keys, plus the changed rows. The touched days (a
-    calendar's worth at most) prune the table's partitions when the read is
-    planned. Both inputs are checkpointed, which cuts the lineage back to the
-    stream and to the table that is being rewritten.
+    rows minus the changed keys, plus the changed rows. The touched days, at
+    most a calendar's worth, prune the table's partitions. Spark writes the new
+    partitions in full before it puts them in the place of those it reads, and
+    the changed rows are held only while the batch runs, so a stream leaves no
+    files behind.
     """
     spark = changed.sparkSession
-    changed = changed.checkpoint(eager=True)
-    days = [r[0] for r in changed.select(day_col).distinct().limit(MAX_DAYS_AS_FILTER + 1).collect()]
-    if not days:
-        return
-    if not table_exists(spark, table):
-        create_empty_table(changed, table, partition_by=[day_col], options={"partitionOverwriteMode": "dynamic"})
-    current = spark.table(table)
-    if len(days) <= MAX_DAYS_AS_FILTER:
-        current = current.where(F.col(day_col).isin(days))
-    else:
-        current = current.join(changed.select(day_col).distinct(), day_col, "left_semi")
-    kept = current.join(changed.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(changed).checkpoint(eager=True)
-    overwrite_partitions(merged, table)
+    changed = changed.persist()
+    try:
+        days = [r[0] for r in changed.select(day_col).distinct().collect()]
+        if not days:
+            return
+        if not table_exists(spark, table):
+            create_empty_table(changed, table, partition_by=[day_col], options={"partitionOverwriteMode": "dynamic"})
+        touched = F.col(day_col).isin([d for d in days if d is not None])
+        current = spark.table(table).where(touched | F.col(day_col).isNull() if None in days else touched)
+        kept = current.join(changed.select(*keys), [current[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
+        overwrite_partitions(kept.unionByName(changed), table)
+    finally:
+        changed.unpersist()
 
 
 def run_update(result: DataFrame, table: str, keys: list[str], day_col: str, checkpoint: str,
