@@ -27,6 +27,7 @@ from farebox.session import stored
 SEED, WINDOW = 8, 12
 _GAP = 0.08  # cost of each word between two matches, in either text
 _MARGIN = 64  # words on each side of a chain into which it may grow
+_STEP = 25  # words between the places from which text that repeats itself is compared
 _MISMATCH = 4  # matching words that make up for one that differs, at a passage's ends
 
 
@@ -60,7 +61,10 @@ class Fenwick:
 
 
 def chains(xs: np.ndarray, ys: np.ndarray) -> list[list[int]]:
-    """Groups of at least two matches that follow each other in both texts.
+    """Groups of matches that follow each other in both texts.
+
+    A match alone is a group only where a text repeats itself: its places then
+    all match the one place where the other text begins to repeat.
 
     A chain gains ``SEED`` for each match and loses ``_GAP`` for each word that
     it moves on in either text. That cost is a difference of places, so the
@@ -76,7 +80,7 @@ def chains(xs: np.ndarray, ys: np.ndarray) -> list[list[int]]:
             score[i], before[i] = best - place, j
         score[i] += SEED
         tree.add(int(ranks[i]), (score[i] + place, i))
-    used, found = np.zeros(len(xs), bool), []
+    used, found, alone = np.zeros(len(xs), bool), [], []
     for i in np.argsort(-score, kind="stable").tolist():
         chain = []
         while i >= 0 and not used[i]:
@@ -85,6 +89,13 @@ def chains(xs: np.ndarray, ys: np.ndarray) -> list[list[int]]:
             i = int(before[i])
         if len(chain) > 1:
             found.append(chain[::-1])
+        else:
+            alone += chain
+    repeats, last = np.bincount(ranks)[ranks] > 1, (-1, 0)
+    for i in sorted(alone, key=lambda i: (ranks[i], xs[i])):
+        if repeats[i] and (ranks[i] != last[0] or xs[i] - last[1] >= _STEP):
+            found.append([i])
+            last = ranks[i], xs[i]
     return found
 
 

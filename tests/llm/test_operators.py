@@ -109,6 +109,16 @@ def test_repeated_passages(spark):
     assert docs.filter("doc_id = 1").select(cut).first()[0].split() == own(3) + own(4)
 
 
+def test_repeated_passages_of_repeating_text(spark):
+    texts = [" ".join([*words(seed, 60), *again, *words(seed + 50, 60)])
+             for seed, again in enumerate([["on"] * 90, ["on"] * 200, ["a", "b", "c"] * 40, ["a", "b", "c"] * 30])]
+    covered = {}
+    for r in passage_chains.repeated_passages(documents(spark, texts)).collect():
+        covered.setdefault((r.doc_id, r.source_id), set()).update(range(r.start_word, r.end_word))
+    assert covered.keys() == {(1, 0), (3, 2)}
+    assert covered[1, 0] >= set(range(60, 235)) and covered[3, 2] >= set(range(60, 125))
+
+
 def test_exact_search_matches_brute_force(spark):
     vectors = np.random.default_rng(3).integers(-9, 9, (300, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0] * 8)]
