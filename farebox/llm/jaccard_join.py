@@ -72,7 +72,7 @@ def _similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
         present = np.zeros((len(sets), _COLUMNS_AT_ONCE if len(sets) > 64 else int(number[part].max()) - start + 1), "float32")
         present[owner[part], number[part] - start] = 1
         shared += present @ present.T
-    return shared * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-6
+    return shared.astype("float64") * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-6
 
 
 def _verify(bucket: dict[str, np.ndarray], similarity: float) -> pd.DataFrame:

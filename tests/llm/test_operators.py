@@ -97,6 +97,13 @@ def test_similar_documents_match_brute_force(spark):
         assert found[3].class_id == found[4].class_id == 2
 
 
+def test_sets_at_the_least_similarity_are_linked():
+    for shared in range(4, 2000, 4):  # five quarters of what they share are all n-grams of both
+        sets = [np.arange(shared, dtype="uint64"), np.arange(shared * 5 // 4, dtype="uint64")]
+        assert jaccard_join._similar(sets, 0.8)[0, 1]
+        assert not jaccard_join._similar([sets[0][1:], sets[1]], 0.8)[0, 1]
+
+
 def test_repeated_passages(spark):
     passage = words(1, 80)
     edited = [*passage[:40], "changed", *passage[41:]]
