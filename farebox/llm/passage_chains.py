@@ -8,7 +8,8 @@
 3. The matches of two documents are chained where they follow each other in
    both, at a cost for the words between them. A Fenwick tree over places in
    the earlier document finds the best predecessor of each match.
-4. Chained stretches are aligned word by word, and extended on both sides.
+4. Chained stretches are aligned word by word, with some words on both sides.
+   Every range that is long and alike enough is a passage.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ SEED, WINDOW = 8, 12
 _GAP = 0.08  # cost of each word between two matches, in either text
 _MARGIN = 64  # words on each side of a chain into which it may grow
 _STEP = 25  # words between the places from which text that repeats itself is compared
-_MISMATCH = 4  # matching words that make up for one that differs, at a passage's ends
 
 
 def seeds(words: np.ndarray) -> np.ndarray:
@@ -99,28 +99,50 @@ def chains(xs: np.ndarray, ys: np.ndarray) -> list[list[int]]:
     return found
 
 
-def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> tuple[int, int, float]:
-    """The passage around a chain: its first word in ``a``, its end, and the share of equal words.
+def alike(same: np.ndarray, min_words: int, min_identity: float) -> list[tuple[int, int]]:
+    """Separate ranges of at least ``min_words`` of which at least ``min_identity`` is true.
+
+    Each range begins and ends with a true value. The range with the largest
+    surplus over ``min_identity`` comes first, then those in what is left on
+    both of its sides, until none is left.
+    """
+    surplus = np.append(0.0, np.cumsum(same - min_identity))
+    starts = np.append(np.where(same, surplus[:-1], np.inf), np.inf)
+    ends = np.append(-np.inf, np.where(same, surplus[1:], -np.inf))
+    found, left = [], [(0, len(same))]
+    while left:
+        low, high = left.pop()
+        if high - low < max(min_words, 1):
+            continue
+        gains = ends[low + min_words : high + 1] - np.minimum.accumulate(starts[low : high + 1 - min_words])
+        best = int(gains.argmax())
+        if gains[best] > -1e-6:
+            start, end = low + int(starts[low : low + best + 1].argmin()), low + best + min_words
+            found.append((start, end))
+            left += [(low, start), (end, high)]
+    return sorted(found)
+
+
+def align(
+    a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray, min_words: int, min_identity: float
+) -> list[tuple[int, int, int, float]]:
+    """The passages around a chain: first word in ``a``, end, first word in ``b``, share of equal words.
 
     Each word of ``a`` is compared with ``b`` in step with the match before it
     and in step with the match after it, so insertions between matches cost
-    only the words that they add.
+    only the words that they add. Where the texts differ for long between two
+    matches, the passages on both sides stand alone.
     """
     place = np.arange(len(a))
     last = np.searchsorted(xs, place, "right") - 1
-    same = np.zeros(len(a), bool)
+    same, partner = np.zeros(len(a), bool), np.zeros(len(a), "int64")
     for match in (last.clip(0), (last + 1).clip(max=len(xs) - 1)):
         other = place + (ys - xs)[match]
-        inside = (other >= 0) & (other < len(b))
-        same[inside] |= a[inside] == b[other[inside]]
-    gain = np.where(same, 1, -_MISMATCH)
-    start, end = int(xs[0]), int(xs[-1]) + SEED
-    left, right = np.cumsum(gain[:start][::-1]), np.cumsum(gain[end:])
-    if left.max(initial=0) > 0:
-        start -= int(left.argmax()) + 1
-    if right.max(initial=0) > 0:
-        end += int(right.argmax()) + 1
-    return start, end, float(same[start:end].mean())
+        equal = ~same & (other >= 0) & (other < len(b))
+        equal[equal] = a[equal] == b[other[equal]]
+        partner[equal] = other[equal]
+        same |= equal
+    return [(start, end, int(partner[start]), float(same[start:end].mean())) for start, end in alike(same, min_words, min_identity)]
 
 
 def _find_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,21 +230,19 @@ def repeated_passages(
         .repartition("id").sortWithinPartitions("id", "end")
         .mapInPandas(_cut_slices, "id long, start int, end int, words array<int>"), "slices")
 
-    @F.pandas_udf("start_word int, end_word int, source_start int, identity double")
-    def aligned(a: pd.Series, b: pd.Series, xs: pd.Series, ys: pd.Series, x_low: pd.Series, y_low: pd.Series) -> pd.DataFrame:
-        rows = []
-        for words, others, x, y, x0, y0 in zip(a, b, xs, ys, x_low, y_low):
-            start, end, identity = align(words, others, x - x0, y - y0)
-            rows.append((start + x0, end + x0, max(int(y[0] - x[0]) + start + x0, 0), identity))
-        return pd.DataFrame(rows, columns=["start_word", "end_word", "source_start", "identity"])
+    @F.pandas_udf("array<struct<start_word: int, end_word: int, source_start: int, identity: double>>")
+    def aligned(a: pd.Series, b: pd.Series, xs: pd.Series, ys: pd.Series, x_low: pd.Series, y_low: pd.Series) -> pd.Series:
+        return pd.Series([
+            [{"start_word": start + x0, "end_word": end + x0, "source_start": other + y0, "identity": identity}
+             for start, end, other, identity in align(words, others, x - x0, y - y0, min_words, min_identity)]
+            for words, others, x, y, x0, y0 in zip(a, b, xs, ys, x_low, y_low)
+        ], dtype="object")
 
     own = slices.toDF("id", "x_low", "x_high", "a")
     other = slices.toDF("source", "y_low", "y_high", "b")
     both = chained.join(own, ["id", "x_low", "x_high"]).join(other, ["source", "y_low", "y_high"])
-    passages = both.select("id", "source", aligned("a", "b", "xs", "ys", "x_low", "y_low").alias("p")).select("id", "source", "p.*")
-    return passages.filter((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("identity") >= min_identity)).select(
-        F.col("id").alias(key), F.col("source").alias("source_id"), "start_word", "end_word", "source_start", "identity"
-    )
+    passages = both.select("id", "source", F.inline(aligned("a", "b", "xs", "ys", "x_low", "y_low")))
+    return passages.withColumnsRenamed({"id": key, "source": "source_id"}).distinct()
 
 
 def without_words(text: Column, spans: Column) -> Column:

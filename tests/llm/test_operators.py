@@ -116,6 +116,14 @@ def test_repeated_passages(spark):
     assert docs.filter("doc_id = 1").select(cut).first()[0].split() == own(3) + own(4)
 
 
+def test_passages_around_different_bodies_are_both_found(spark):
+    header, footer = words(1, 60), words(2, 60)
+    texts = [" ".join([*header, *words(seed, n), *footer]) for seed, n in ((3, 150), (4, 150), (5, 40))]
+    found = passage_chains.repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.source_id, r.start_word, r.end_word, r.source_start) for r in found) == [
+        (1, 0, 0, 60, 0), (1, 0, 210, 270, 210), (2, 0, 0, 60, 0), (2, 0, 100, 160, 210)]
+
+
 def test_repeated_passages_of_repeating_text(spark):
     texts = [" ".join([*words(seed, 60), *again, *words(seed + 50, 60)])
              for seed, again in enumerate([["on"] * 90, ["on"] * 200, ["a", "b", "c"] * 40, ["a", "b", "c"] * 30])]
