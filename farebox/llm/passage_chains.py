@@ -25,7 +25,7 @@ from farebox.llm.batches import bound_batches
 from farebox.llm.shingles import ngram_hashes, runs, word_hashes
 from farebox.session import stored
 
-SEED, WINDOW = 8, 12
+SEED, WINDOW = 5, 4
 _GAP = 0.08  # cost of each word between two matches, in either text
 _MARGIN = 64  # words on each side of a chain into which it may grow
 _STEP = 25  # words between the places from which text that repeats itself is compared

@@ -124,6 +124,18 @@ def test_passages_around_different_bodies_are_both_found(spark):
         (1, 0, 0, 60, 0), (1, 0, 210, 270, 210), (2, 0, 0, 60, 0), (2, 0, 100, 160, 210)]
 
 
+def test_edited_passages_are_found_down_to_the_least_identity(spark):
+    texts = []
+    for i in range(60):
+        passage, pick = words(i, 100), random.Random(i)
+        edited = [f"edit{n}" if n % 7 == 6 else w for n, w in enumerate(passage)] if i % 2 else list(passage)
+        for n in pick.sample(range(1, 99), 18) if i % 2 == 0 else ():
+            edited[n] = f"edit{n}x{i}"
+        texts += [" ".join([*words(i + 1000, 60), *passage]), " ".join([*edited, *words(i + 2000, 60)])]
+    found = passage_chains.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == {(2 * i + 1, 2 * i) for i in range(60)}
+
+
 def test_repeated_passages_of_repeating_text(spark):
     texts = [" ".join([*words(seed, 60), *again, *words(seed + 50, 60)])
              for seed, again in enumerate([["on"] * 90, ["on"] * 200, ["a", "b", "c"] * 40, ["a", "b", "c"] * 30])]
