@@ -10,6 +10,9 @@
    the earlier document finds the best predecessor of each match.
 4. Chained stretches are aligned word by word, with some words on both sides.
    Every range that is long and alike enough is a passage.
+5. The seeds of one passage may first occur in several documents, none of which
+   holds all of it. There every run of a passage's least length is hashed, and
+   matched with its own first occurrence.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from farebox.llm.batches import bound_batches
 from farebox.llm.shingles import ngram_hashes, runs, word_hashes
 from farebox.session import stored
 
-SEED, WINDOW = 5, 4
+SEED, WINDOW = 5, 4  # seeds next to each other touch, so no word between them is unseen
 _GAP = 0.08  # cost of each word between two matches, in either text
 _MARGIN = 64  # words on each side of a chain into which it may grow
 _STEP = 25  # words between the places from which text that repeats itself is compared
@@ -157,17 +160,86 @@ def _find_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": ids, "place": np.concatenate(places).astype("int32"), "seed": np.concatenate(hashes)})
 
 
-def _chain_matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = []
-    for match in runs(batches, ["id", "source"]):
-        if len(match["id"]) > 1:
-            for chain in chains(match["place"], match["source_place"]):
-                xs, ys = match["place"][chain], match["source_place"][chain]
-                rows.append((match["id"][0], match["source"][0], xs, ys))
+def unsettled(id_: int, places: np.ndarray, sources: np.ndarray, others: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Ranges of words whose runs of ``min_words`` have to be looked up as a whole.
+
+    ``places`` are a document's seeds that other documents hold too, with their
+    first occurrences. A run with a seed of its own between them repeats
+    nowhere. A run whose seeds all follow each other in one earlier document is
+    found there by its chain, as are copies of a run whose seeds all occur here
+    first. All other runs are asked for, in the copies and in the first holder.
+    """
+    found, steps = [], others - places
+    blocks = np.flatnonzero(np.diff(places) > WINDOW) + 1
+    for i, j in zip([0, *blocks.tolist()], [*blocks.tolist(), len(places)]):
+        low, high = max(int(places[i]) - WINDOW + 1, 0), int(places[j - 1]) + SEED + WINDOW - min_words
+        if high <= low:
+            continue
+        wanted = np.ones(high - low, bool)
+        turns = np.flatnonzero((np.diff(sources[i:j]) != 0) | (np.diff(steps[i:j]) != 0)) + i + 1
+        for first, end in zip([i, *turns.tolist()], [*turns.tolist(), j]):
+            if sources[first] == id_:
+                start = int(places[first - 1]) + 1 if first > i else low
+                stop = int(places[end]) - min_words + SEED if end < j else high
+            else:
+                start, stop = int(places[first]), int(places[end - 1]) + SEED - min_words + 1
+            if stop > start:
+                wanted[max(start - low, 0) : max(stop - low, 0)] = False
+        edges = np.diff(wanted, prepend=False, append=False).nonzero()[0] + low
+        found += [(start, end + min_words - 1) for start, end in edges.reshape(-1, 2).tolist()]
+    return found
+
+
+def _chain_matches(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    """Chains of each document with its sources, and its unsettled ranges as rows without a source."""
+    rows, columns = [], ["id", "source", "xs", "ys"]
+    for match in runs(batches, ["id"]):
+        id_, places, sources, others = (match[c] for c in ("id", "place", "source", "source_place"))
+        rows += [(id_[0], None, [start, end], [start, end]) for start, end in unsettled(id_[0], places, sources, others, min_words)]
+        order = np.argsort(sources, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(sources[order])) + 1):
+            if len(own) > 1 and sources[own[0]] != id_[0]:
+                for chain in chains(places[own], others[own]):
+                    rows.append((id_[0], sources[own[0]], places[own][chain], others[own][chain]))
         if len(rows) >= 1000:
-            yield pd.DataFrame(rows, columns=["id", "source", "xs", "ys"])
+            yield pd.DataFrame(rows, columns=columns).astype({"source": "Int64"})
             rows = []
-    yield pd.DataFrame(rows, columns=["id", "source", "xs", "ys"])
+    yield pd.DataFrame(rows, columns=columns).astype({"source": "Int64"})
+
+
+def _hash_runs(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    """Every run of ``min_words``; of equal ones in a range only so many that they cover the same words."""
+    for batch in batches:
+        for id_, start, words in zip(batch["id"], batch["start"], batch["words"]):
+            if len(words) >= min_words:
+                hashes = ngram_hashes(words.view("uint32").astype("uint64"), min_words).view("int64")
+                order = np.argsort(hashes, kind="stable")
+                ordered, steps = hashes[order], order // max(min_words // 2, 1)
+                new = np.append(True, (ordered[1:] != ordered[:-1]) | (steps[1:] != steps[:-1]))
+                kept = np.sort(order[new | np.append(ordered[1:] != ordered[:-1], True)])
+                yield pd.DataFrame({"id": id_, "place": (kept + start).astype("int32"), "seed": hashes[kept]})
+
+
+def _join_runs(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+    """One passage for runs that follow each other word by word in both documents."""
+    for match in runs(batches, ["id", "source"]):
+        xs, ys = match["place"], match["source_place"]
+        firsts = np.append(0, np.flatnonzero((np.diff(xs) != 1) | (np.diff(ys) != 1)) + 1)
+        lasts = np.append(firsts[1:], len(xs)) - 1
+        yield pd.DataFrame({
+            "id": match["id"][firsts], "source": match["source"][firsts], "start_word": xs[firsts],
+            "end_word": xs[lasts] + min_words, "source_start": ys[firsts], "identity": 1.0,
+        })
+
+
+def _first_matches(found: DataFrame, purpose: str) -> DataFrame:
+    """Each seed that several documents hold, with its first occurrence, which may be itself."""
+    first = (
+        found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("f"), F.max("id").alias("last")).filter("f.id < last")
+        .select("seed", F.col("f.id").alias("source"), F.col("f.place").alias("source_place"))
+    )
+    first = stored(first, purpose)  # apart from the join, so that Spark can split a hot seed's rows
+    return found.join(first, "seed").select("id", "source", "place", "source_place")
 
 
 def _cut_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,7 +268,9 @@ def repeated_passages(
     ``start_word``, ``end_word`` (words counted from 0, end excluded),
     ``source_start`` and ``identity``, the share of equal words. A passage has
     at least ``min_words`` words. Passages of one document may overlap when
-    they repeat different sources.
+    they repeat different sources. Every run of ``min_words`` that an earlier
+    document holds word for word is part of a passage, if ``min_words`` is at
+    least 18. Edited passages are found by runs of ``SEED`` unchanged words.
 
     Texts that are null or shorter than a seed have no passages. Keys are
     whole numbers and unique; rows with a null key are left out.
@@ -204,25 +278,21 @@ def repeated_passages(
     bound_batches()
     chosen = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
     found = stored(chosen.mapInPandas(_find_seeds, "id long, place int, seed long"), "seeds")
-    first = (
-        found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("f"), F.max("id").alias("last")).filter("f.id < last")
-        .select("seed", F.col("f.id").alias("source"), F.col("f.place").alias("source_place"))
-    )
-    first = stored(first, "first-seeds")  # apart from the join, so that Spark can split a hot seed's rows
-    matches = found.join(first, "seed").filter("id > source").select("id", "source", "place", "source_place")
     chained = (
-        matches.repartition("id", "source").sortWithinPartitions("id", "source", "place")
-        .mapInPandas(_chain_matches, "id long, source long, xs array<int>, ys array<int>")
+        _first_matches(found, "first-seeds").repartition("id").sortWithinPartitions("id", "place")
+        .mapInPandas(lambda batches: _chain_matches(batches, min_words), "id long, source long, xs array<int>, ys array<int>")
     )
 
     # Stretches start and end at multiples of the margin, so that many chains ask for the same.
     low = lambda places: F.greatest(F.floor(F.element_at(places, 1) / _MARGIN) - 1, F.lit(0)) * _MARGIN
     high = lambda places: (F.ceil((F.element_at(places, -1) + SEED) / _MARGIN) + 1) * _MARGIN
-    chained = stored(chained.withColumns({
+    found = stored(chained.withColumns({
         "x_low": low("xs").cast("int"), "x_high": high("xs").cast("int"), "y_low": low("ys").cast("int"), "y_high": high("ys").cast("int"),
     }), "chains")
+    chained = found.filter("source is not null")
+    whole = found.filter("source is null").select("id", F.col("xs")[0].alias("start"), F.col("xs")[1].alias("end"))
     asked = chained.select("id", F.col("x_low").alias("start"), F.col("x_high").alias("end")).union(
-        chained.select("source", "y_low", "y_high")).distinct()
+        chained.select("source", "y_low", "y_high")).union(whole).distinct()
     needed = chosen.join(asked.select("id").distinct(), "id", "left_semi")
     slices = stored(
         needed.select("id", "text", F.lit(-1).alias("start"), F.lit(-1).alias("end"))
@@ -241,8 +311,17 @@ def repeated_passages(
     own = slices.toDF("id", "x_low", "x_high", "a")
     other = slices.toDF("source", "y_low", "y_high", "b")
     both = chained.join(own, ["id", "x_low", "x_high"]).join(other, ["source", "y_low", "y_high"])
-    passages = both.select("id", "source", F.inline(aligned("a", "b", "xs", "ys", "x_low", "y_low")))
-    return passages.withColumnsRenamed({"id": key, "source": "source_id"}).distinct()
+    passages = stored(both.select("id", "source", F.inline(aligned("a", "b", "xs", "ys", "x_low", "y_low"))).distinct(), "passages")
+
+    hashed = whole.join(slices, ["id", "start", "end"]).mapInPandas(lambda b: _hash_runs(b, min_words), "id long, place int, seed long")
+    exact = (
+        _first_matches(stored(hashed, "runs"), "first-runs").filter("id > source")
+        .repartition("id", "source").sortWithinPartitions("id", "source", "place")
+        .mapInPandas(lambda batches: _join_runs(batches, min_words), passages.schema)
+    )
+    known = passages.select(F.col("id").alias("known_id"), F.col("start_word").alias("low"), F.col("end_word").alias("high"))
+    missed = exact.join(known, F.expr("id = known_id and start_word >= low and end_word <= high"), "left_anti")
+    return passages.union(missed).withColumnsRenamed({"id": key, "source": "source_id"})
 
 
 def without_words(text: Column, spans: Column) -> Column:

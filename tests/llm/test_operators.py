@@ -124,6 +124,16 @@ def test_passages_around_different_bodies_are_both_found(spark):
         (1, 0, 0, 60, 0), (1, 0, 210, 270, 210), (2, 0, 0, 60, 0), (2, 0, 100, 160, 210)]
 
 
+def test_passages_whose_parts_occur_earlier_apart_are_found(spark):
+    passages = [words(100 + i, 50 + i) for i in range(20)]
+    texts = []
+    for part in (slice(0, 27), slice(27, None), slice(None), slice(None)):
+        texts += [" ".join([*words(len(texts) + i, 30), *p[part], *words(len(texts) + i + 500, 30)]) for i, p in enumerate(passages)]
+    found = passage_chains.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == {(60 + i, 40 + i) for i in range(20)}
+    assert all(r.start_word <= 30 and r.end_word >= 80 + r.doc_id - 60 for r in found)
+
+
 def test_edited_passages_are_found_down_to_the_least_identity(spark):
     texts = []
     for i in range(60):
