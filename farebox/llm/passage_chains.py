@@ -207,7 +207,20 @@ def _chain_matches(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[
     yield pd.DataFrame(rows, columns=columns).astype({"source": "Int64"})
 
 
-def _hash_runs(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+def _joined(parts: Iterator[dict[str, np.ndarray]], size: int = 100_000) -> Iterator[pd.DataFrame]:
+    """Columns of many small parts, handed on in tables of about ``size`` rows."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += len(part["id"])
+        if rows >= size:
+            yield pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in part})
+            held, rows = [], 0
+    if held:
+        yield pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in held[0]})
+
+
+def _hash_runs(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[dict[str, np.ndarray]]:
     """Every run of ``min_words``; of equal ones in a range only so many that they cover the same words."""
     for batch in batches:
         for id_, start, words in zip(batch["id"], batch["start"], batch["words"]):
@@ -215,21 +228,21 @@ def _hash_runs(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.D
                 hashes = ngram_hashes(words.view("uint32").astype("uint64"), min_words).view("int64")
                 order = np.argsort(hashes, kind="stable")
                 ordered, steps = hashes[order], order // max(min_words // 2, 1)
-                new = np.append(True, (ordered[1:] != ordered[:-1]) | (steps[1:] != steps[:-1]))
-                kept = np.sort(order[new | np.append(ordered[1:] != ordered[:-1], True)])
-                yield pd.DataFrame({"id": id_, "place": (kept + start).astype("int32"), "seed": hashes[kept]})
+                other = ordered[1:] != ordered[:-1]
+                kept = np.sort(order[np.append(True, other | (steps[1:] != steps[:-1])) | np.append(other, True)])
+                yield {"id": np.full(len(kept), id_), "place": (kept + start).astype("int32"), "seed": hashes[kept]}
 
 
-def _join_runs(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
+def _join_runs(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[dict[str, np.ndarray]]:
     """One passage for runs that follow each other word by word in both documents."""
     for match in runs(batches, ["id", "source"]):
         xs, ys = match["place"], match["source_place"]
         firsts = np.append(0, np.flatnonzero((np.diff(xs) != 1) | (np.diff(ys) != 1)) + 1)
         lasts = np.append(firsts[1:], len(xs)) - 1
-        yield pd.DataFrame({
+        yield {
             "id": match["id"][firsts], "source": match["source"][firsts], "start_word": xs[firsts],
-            "end_word": xs[lasts] + min_words, "source_start": ys[firsts], "identity": 1.0,
-        })
+            "end_word": xs[lasts] + min_words, "source_start": ys[firsts], "identity": np.ones(len(firsts)),
+        }
 
 
 def _first_matches(found: DataFrame, purpose: str) -> DataFrame:
@@ -313,11 +326,11 @@ def repeated_passages(
     both = chained.join(own, ["id", "x_low", "x_high"]).join(other, ["source", "y_low", "y_high"])
     passages = stored(both.select("id", "source", F.inline(aligned("a", "b", "xs", "ys", "x_low", "y_low"))).distinct(), "passages")
 
-    hashed = whole.join(slices, ["id", "start", "end"]).mapInPandas(lambda b: _hash_runs(b, min_words), "id long, place int, seed long")
+    hashed = whole.join(slices, ["id", "start", "end"]).mapInPandas(lambda b: _joined(_hash_runs(b, min_words)), "id long, place int, seed long")
     exact = (
         _first_matches(stored(hashed, "runs"), "first-runs").filter("id > source")
         .repartition("id", "source").sortWithinPartitions("id", "source", "place")
-        .mapInPandas(lambda batches: _join_runs(batches, min_words), passages.schema)
+        .mapInPandas(lambda batches: _joined(_join_runs(batches, min_words)), passages.schema)
     )
     known = passages.select(F.col("id").alias("known_id"), F.col("start_word").alias("low"), F.col("end_word").alias("high"))
     missed = exact.join(known, F.expr("id = known_id and start_word >= low and end_word <= high"), "left_anti")
