@@ -16,6 +16,7 @@ from farebox.llm import (
     token_counts,
     token_packing,
     unigram_pieces,
+    vector_graph,
 )
 from farebox.session import stored
 
@@ -90,3 +91,9 @@ def encode_document_pieces(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
         (codec.decode(F.col("ids")) == F.col("text")).alias("round_trip"),
     )
+
+
+def nearest_embeddings_by_graph(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors found for every 20th one, by inner product."""
+    embeddings = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return vector_graph.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0)
