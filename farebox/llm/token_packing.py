@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -25,7 +26,8 @@ from farebox.llm.batches import bound_batches
 from farebox.session import stored
 
 _ID_BYTES = 4
-_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s"""
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 @functools.cache
@@ -48,6 +50,26 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.cache
+def _white_space(special: frozenset[str]) -> re.Pattern:
+    """White space that is a text of its own: up to its last character before a word, else all of it."""
+    marks = "|".join(map(re.escape, special)) or "(?!)"
+    return re.compile(f"([{_SPACE}]+(?=[{_SPACE}](?!{marks})[^{_SPACE}])|[{_SPACE}]+(?=\\Z|{marks}))")
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str) -> array:
+    """Token ids of a text of any length.
+
+    White space is cut out first and encoded on its own, as a pattern that
+    looks ahead for the next word runs out of stack after a million blanks.
+    """
+    ids = array("I")
+    for part in _white_space(frozenset(encoding.special_tokens_set)).split(text):
+        if part:
+            ids.extend(encoding.encode(part, allowed_special="all"))
+    return ids
+
+
 def tokenize_partitions(documents: DataFrame, tokenizer_file: str, end_id: int, key: str, text: str) -> DataFrame:
     """Each document's tokens and where they start among those of its partition."""
     bound_batches()
@@ -58,7 +80,7 @@ def tokenize_partitions(documents: DataFrame, tokenizer_file: str, end_id: int,
         for batch in batches:
             starts, lengths, tokens = [], [], []
             for content in batch["text"]:
-                ids = array("I", encoding.encode(content or "", allowed_special="all"))
+                ids = encode_text(encoding, content or "")
                 ids.append(end_id)
                 starts.append(start)
                 lengths.append(len(ids))
@@ -89,7 +111,7 @@ def pack_documents(
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
 
-    placed = tokenized.join(F.broadcast(bases), "part").withColumn("place", F.col("base") + F.col("start"))
+    placed = tokenized.join(bases, "part").withColumn("place", F.col("base") + F.col("start"))
     first, last = F.floor(F.col("place") / length), F.floor((F.col("place") + F.col("length") - 1) / length)
 
     def piece(sequence):

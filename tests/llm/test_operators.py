@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 from array import array
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -54,6 +55,14 @@ def test_packed_tokens_are_those_of_the_tokenizer(spark):
     assert {len(r.tokens) for r in whole} == {256}
 
 
+def test_white_space_of_any_length_is_encoded_like_the_tokenizer():
+    encoding, tokenizer = token_packing.byte_level_encoding(Path(BYTE_BPE).read_text()), Tokenizer.from_file(BYTE_BPE)
+    long = 2_000_000
+    for text in (" " * long, "\n" * long, "a" + " " * long + "b", "a" + "\n" * long + "b", *itertools.chain.from_iterable(
+            (f"{s}a{s}1{s}<|endoftext|>{s}!{s}", f"<|endoftext|>{s}") for s in (" ", "  ", "\n", " \n", "\n ", "\u3000 ", "\x85\t", "\x1f "))):
+        assert token_packing.encode_text(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts_and_pieces(spark):
     docs = documents(spark, ODD_TEXTS)
     codec = unigram_pieces.PieceCodec(spark, PIECE_BPE, unigram_pieces.zipf_score)
@@ -73,7 +82,7 @@ def test_pieces_have_the_best_score():
     for letters in itertools.product("abc", repeat=5):
         text = " " + "".join(letters)
         if best(text) > -np.inf:
-            assert sum(model.scores[i] for i in model.best_pieces(text)) == pytest.approx(best(text))
+            assert sum(model.scores[i] for i in array("i", model.best_pieces([text])[0])) == pytest.approx(best(text))
 
 
 def test_similar_documents_match_brute_force(spark):
