@@ -1,7 +1,8 @@
 """Encode texts into SentencePiece pieces by unigram scores, and decode them exactly.
 
 A text's encoding is the sequence of pieces with the highest sum of log scores
-(Viterbi), found with a double-array trie of all pieces. A blank is put before
+(Viterbi), found with a double-array trie of all pieces, for all new words of a
+batch of texts together. A blank is put before
 the text, and blanks are part of the pieces. Characters outside the vocabulary
 fall back to pieces for their UTF-8 bytes; so does U+2581, the sign that stands
 for a blank inside vocabulary files, and decoding returns every text as it was.
@@ -12,10 +13,12 @@ from __future__ import annotations
 import math
 from array import array
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import chain, islice
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, SparkSession
@@ -27,6 +30,7 @@ from farebox.llm.token_counts import BLANK, split_blanks
 _UNKNOWN_COST = 10.0  # below the lowest score, for a character that is no piece
 _SEARCHED = 128  # filled slots searched for gaps when a node's children are placed
 _REMEMBERED, _LONGEST = 500_000, 64  # encoded words kept by a worker, and their longest
+_LETTERS_AT_ONCE = 200_000  # letters of new words that are encoded side by side
 
 
 class DoubleArrayTrie:
@@ -81,51 +85,86 @@ class UnigramModel:
         known = {p: i for i, p in enumerate(self.pieces) if p}
         if any(" " in p.lstrip(" ") for p in known):
             raise ValueError("a piece of this vocabulary spans words, so words can't be encoded one by one")
-        self.trie = DoubleArrayTrie(known)
-        self.unknown = min(self.scores[i] for i in known.values()) - _UNKNOWN_COST
+        trie = DoubleArrayTrie(known)
+        self.base, self.check, self.value = (np.array(part) for part in (trie.base, trie.check, trie.value))
+        self.codes = np.zeros(max(map(ord, trie.codes)) + 2, "int64")  # the last stands for all letters beyond
+        self.codes[[ord(c) for c in trie.codes]] = [*trie.codes.values()]
+        self.longest = max(map(len, known))
+        self.log_scores = np.array([*self.scores, min(self.scores[i] for i in known.values()) - _UNKNOWN_COST])  # the last: no piece
         self.as_bytes = [(p or "").encode() for p in self.pieces]
         for byte, i in enumerate(self.byte_ids):
             self.as_bytes[i] = bytes([byte])
 
-    def best_pieces(self, word: str) -> list[int]:
-        """Viterbi: ids of the pieces with the highest total score; the first found wins ties."""
-        base, check, value, scores = self.trie.base, self.trie.check, self.trie.value, self.scores
-        codes = [self.trie.codes.get(c, 0) for c in word]
-        n = len(codes)
-        best, came = [0.0] + [-math.inf] * n, [(0, -1)] * (n + 1)
-        for start in range(n):
-            so_far, node, end = best[start], 0, start
-            while end < n and (code := codes[end]):
-                child = base[node] + code
-                if child >= len(check) or check[child] != node:
-                    break
-                node, end = child, end + 1
-                if (piece := value[node]) >= 0 and so_far + scores[piece] > best[end]:
-                    best[end], came[end] = so_far + scores[piece], (start, piece)
-            if so_far + self.unknown > best[start + 1] and (not codes[start] or came[start + 1][1] < 0):
-                best[start + 1], came[start + 1] = so_far + self.unknown, (start, -1)
-        ids: list[int] = []
-        while n:
-            start, piece = came[n]
-            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(word[start:n].encode("utf-8", "replace"))]
-            n = start
-        return ids[::-1]
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's piece ids as 32-bit numbers; nothing for null and empty texts."""
-        if not text:
-            return b""
-        parts, words = [], self.words
-        for word in split_blanks(text):
-            ids = words.get(word)
-            if ids is None:
-                ids = array("i", self.best_pieces(" " + word)).tobytes()
-                if len(word) <= _LONGEST:
-                    if len(words) >= _REMEMBERED:
-                        words.clear()
-                    words[word] = ids
-            parts.append(ids)
-        return b"".join(parts)
+    def _matches(self, codes: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """The piece of each length, from 1 on, that begins at each letter; -1 where there is none."""
+        found = np.full((min(self.longest, int(room.max())), len(codes)), -1, "int32")
+        at, node = np.arange(len(codes)), np.zeros(len(codes), "int64")
+        for length in range(len(found)):
+            inside = room[at] > length
+            at, node = at[inside], node[inside]
+            child = self.base[node] + codes[at + length]
+            known = (codes[at + length] > 0) & (child < len(self.check))
+            known[known] = self.check[child[known]] == node[known]
+            at, node = at[known], child[known]
+            found[length, at] = self.value[node]
+        return found
+
+    def best_pieces(self, words: Sequence[str]) -> list[bytes]:
+        """Viterbi for many words side by side: ids of the pieces with the highest total score; longer last pieces win ties."""
+        sizes = np.array([len(w) for w in words])
+        order = np.argsort(-sizes, kind="stable")
+        sizes = sizes[order]
+        letters = np.frombuffer("".join([words[i] for i in order]).encode("utf-32-le", "replace"), "uint32")
+        first = np.cumsum(sizes) - sizes
+        room = np.repeat(first + sizes, sizes) - np.arange(len(letters))
+        pieces = self._matches(self.codes[letters.clip(max=len(self.codes) - 1)], room)
+        gains = np.where(pieces >= 0, self.log_scores[pieces], -np.inf)
+        gains[0] = self.log_scores[pieces[0]]  # a letter that is no piece becomes bytes
+
+        best, came = np.zeros(len(letters) + len(words)), np.zeros(len(letters) + len(words), "int32")
+        own = first + np.arange(len(words))  # each word has a place more than letters
+        for end in range(1, int(sizes[0]) + 1):
+            alive = np.searchsorted(-sizes, -end, "right")
+            lengths = np.arange(min(end, len(pieces)), 0, -1)[:, None]
+            totals = best[own[:alive] + end - lengths] + gains[lengths - 1, first[:alive] + end - lengths]
+            chosen = totals.argmax(axis=0)
+            best[own[:alive] + end], came[own[:alive] + end] = totals[chosen, np.arange(alive)], lengths[chosen, 0]
+
+        steps, word, left = [], np.arange(len(words)), sizes.copy()
+        while len(word):
+            length = came[own[word] + left]
+            left = left - length
+            steps.append((word, pieces[length - 1, first[word] + left], first[word] + left))
+            word, left = word[left > 0], left[left > 0]
+        word, ids, at = (np.concatenate(part) for part in zip(*reversed(steps)))
+        by_word = np.argsort(order[word], kind="stable")
+        word, ids, at = order[word][by_word], ids[by_word], at[by_word]
+
+        unknown = ids < 0
+        letter = letters[at]
+        size = np.where(unknown, 1 + (letter >= 0x80) + (letter >= 0x800) + (letter >= 0x10000), 1)
+        as_bytes = np.frombuffer(letter[unknown].tobytes().decode("utf-32-le").encode(), "uint8")
+        ids, unknown = np.repeat(ids, size), np.repeat(unknown, size)
+        ids[unknown] = np.array(self.byte_ids)[as_bytes]
+        data, ends = ids.astype("<i4").tobytes(), np.cumsum(np.bincount(word, size, len(words))).astype(int) * 4
+        return [data[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Each text's piece ids as 32-bit numbers; nothing for null and empty texts."""
+        known, split = self.words, [split_blanks(text) if text else [] for text in texts]
+        new = [*set(chain.from_iterable(split)).difference(known)]
+        ends = np.cumsum([len(word) + 1 for word in new])
+        for part in np.split(np.arange(len(new)), np.flatnonzero(np.diff(ends // _LETTERS_AT_ONCE)) + 1):
+            if len(part):
+                words = [new[i] for i in part]
+                known.update(zip(words, self.best_pieces([" " + word for word in words])))
+        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in [word for word in new if len(word) > _LONGEST]:
+            del known[word]
+        if len(known) > _REMEMBERED:  # the older half makes room
+            for word in [*islice(known, len(known) // 2)]:
+                del known[word]
+        return encoded
 
     def decode(self, ids: bytes) -> str:
         """The text that gave these ids."""
@@ -171,7 +210,7 @@ class PieceCodec:
 
         @F.pandas_udf("binary")
         def encoded(texts: pd.Series) -> pd.Series:
-            return texts.map(model().encode)
+            return pd.Series(model().encode(texts), dtype="object")
 
         return encoded(text)
 
