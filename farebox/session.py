@@ -2,22 +2,28 @@
 
 The cluster names a shared folder in ``spark.checkpoint.dir``; jobs put
 their progress logs, staged files and run databases below it. Without that
-setting the session's warehouse folder is used.
+setting a session on one machine uses its warehouse folder, and others fail.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_DATABASES: dict[int, str] = {}
+_BLOCKS: ContextVar[tuple[list[str], ...]] = ContextVar("open intermediate_files blocks", default=())  # folders made in each
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job state: the checkpoint folder, else the warehouse."""
+    """The shared folder for job state: the checkpoint folder, or on one machine the warehouse."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -27,18 +33,41 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/farebox-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once below :func:`work_root` and read it back.
 
     The result no longer depends on executors or on the plan that made it, so
-    later jobs neither repeat the work nor lose it with a machine.
+    later jobs neither repeat the work nor lose it with a machine. It is
+    deleted at the end of the :func:`intermediate_files` block around this
+    call; with ``keep``, at the end of the next one further out, if any.
     """
     spark = df.sparkSession
     path = new_run_folder(spark, purpose)
+    blocks = _BLOCKS.get()[: -1 if keep else None]
+    if blocks:
+        blocks[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediate_files(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`stored` writes within this block when the block ends.
+
+    Write or store the block's result inside it: a DataFrame that still reads
+    intermediate files can't be computed afterwards.
+    """
+    folders: list[str] = []
+    blocks = _BLOCKS.set((*_BLOCKS.get(), folders))
+    try:
+        yield
+    finally:
+        _BLOCKS.reset(blocks)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_database(spark: SparkSession) -> str:
     """A database of this session's own, with its own fresh location.
 
