@@ -3,7 +3,8 @@
 1. Every run of ``SEED`` words is hashed, and the lowest hash of each ``WINDOW``
    neighbouring runs becomes a seed, so any ``SEED + WINDOW - 1`` words that two
    texts share give both the same seed.
-2. Each seed is matched with its first occurrence only. A passage that a third
+2. Seeds that only one document holds are left out, by a filter of fixed size.
+   Each other seed is matched with its first occurrence only. A passage that a third
    of all documents share thus gives one match per document, never pairs.
 3. The matches of two documents are chained where they follow each other in
    both, at a cost for the words between them. A Fenwick tree over places in
@@ -17,31 +18,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.batches import bound_batches
 from farebox.llm.shingles import ngram_hashes, runs, word_hashes
-from farebox.session import stored
+from farebox.session import intermediate_files, stored
 
 SEED, WINDOW = 5, 4  # seeds next to each other touch, so no word between them is unseen
 _GAP = 0.08  # cost of each word between two matches, in either text
 _MARGIN = 64  # words on each side of a chain into which it may grow
+_LETTERS_AT_ONCE = 1_000_000
+_FILTER_BITS = 27  # 16 MB
+_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = 25  # words between the places from which text that repeats itself is compared
 
 
-def seeds(words: np.ndarray) -> np.ndarray:
-    """The places of a text's seeds, in order."""
+def seeds(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All seeds of several texts, in order: the text's number, the seed's place in it, and its hash."""
+    words, begins, _ = word_hashes("\n".join([text or "" for text in texts]))
+    ends = np.cumsum([len((text or "").encode("utf-8", "replace")) + 1 for text in texts])
+    text = np.searchsorted(ends, begins, "right")
     if len(words) < SEED:
-        return np.empty(0, "int64")
-    hashes = ngram_hashes(words, SEED)
-    width = min(WINDOW, len(hashes))
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+        return np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0, "int64")
+    inside = text[: 1 - SEED] == text[SEED - 1 :]
+    hashes = np.where(inside, ngram_hashes(words, SEED), _NONE)
+    ahead = np.append(hashes, np.full(WINDOW, _NONE))
+    lowest, at = hashes.copy(), np.arange(len(hashes))
+    for step in range(1, WINDOW):
+        other = ahead[step : step + len(hashes)]
+        at = np.where(other < lowest, np.arange(len(hashes)) + step, at)
+        lowest = np.minimum(lowest, other)
+    # A window lies within its text; a text with fewer runs than that is one window.
+    first = np.diff(text[: len(hashes)], prepend=-1) != 0
+    fits = np.append(inside, np.zeros(WINDOW, bool))[WINDOW - 1 : WINDOW - 1 + len(hashes)]
+    fits &= text[: len(hashes)] == np.append(text, np.full(WINDOW, -1))[WINDOW - 1 : WINDOW - 1 + len(hashes)]
+    chosen = np.zeros(len(hashes), bool)
+    chosen[at[inside & (fits | first)]] = True
+    at = np.flatnonzero(chosen)
+    return text[at], at - np.searchsorted(text, text[at]), hashes[at].view("int64")
 
 
 class Fenwick:
@@ -63,41 +82,49 @@ class Fenwick:
             place += place & -place
 
 
-def chains(xs: np.ndarray, ys: np.ndarray) -> list[list[int]]:
-    """Groups of matches that follow each other in both texts.
+def chains(xs: np.ndarray, ys: np.ndarray) -> list[np.ndarray]:
+    """Groups of matches that follow each other in both texts; ``xs`` ascend.
 
-    A match alone is a group only where a text repeats itself: its places then
-    all match the one place where the other text begins to repeat.
+    Matches in step with each other are one stretch, of which a group lists the
+    first and the last. A match alone is a group only where a text repeats
+    itself: its places then all match the one place where the other text begins
+    to repeat.
 
     A chain gains ``SEED`` for each match and loses ``_GAP`` for each word that
     it moves on in either text. That cost is a difference of places, so the
     tree can hold each score with its own place's part added.
     """
-    order = np.lexsort((-ys, xs))
-    ranks = np.unique(ys, return_inverse=True)[1] + 1
-    tree, score, before = Fenwick(int(ranks.max())), np.zeros(len(xs)), np.full(len(xs), -1)
-    for i in order.tolist():
-        place = _GAP * float(xs[i] + ys[i])
-        best, j = tree.up_to(int(ranks[i]) - 1)
-        if j >= 0 and best > place:
-            score[i], before[i] = best - place, j
-        score[i] += SEED
-        tree.add(int(ranks[i]), (score[i] + place, i))
-    used, found, alone = np.zeros(len(xs), bool), [], []
-    for i in np.argsort(-score, kind="stable").tolist():
+    moves = np.diff(xs)
+    firsts = np.append(0, np.flatnonzero((np.diff(ys) != moves) | (2 * _GAP * moves > SEED)) + 1)
+    lasts = np.append(firsts[1:], len(xs)) - 1
+    gains = SEED * (lasts - firsts + 1) - 2 * _GAP * (xs[lasts] - xs[firsts])
+    if len(firsts) == 1:
+        return [np.array([0, len(xs) - 1])] if len(xs) > 1 else []
+    known = np.unique(ys[lasts])
+    reached, open_to = (np.searchsorted(known, ys[lasts]) + 1).tolist(), np.searchsorted(known, ys[firsts]).tolist()
+    begin, end = (_GAP * (xs + ys)[firsts]).tolist(), (_GAP * (xs + ys)[lasts]).tolist()
+    tree, score, before = Fenwick(len(known)), gains.tolist(), [-1] * len(firsts)
+    for i in range(len(firsts)):
+        best, j = tree.up_to(open_to[i])
+        if j >= 0 and best > begin[i]:
+            score[i], before[i] = score[i] + best - begin[i], j
+        tree.add(reached[i], (score[i] + end[i], i))
+    used, found, alone = [False] * len(firsts), [], []
+    for i in np.argsort(-np.array(score), kind="stable").tolist():
         chain = []
         while i >= 0 and not used[i]:
             used[i] = True
             chain.append(i)
-            i = int(before[i])
-        if len(chain) > 1:
-            found.append(chain[::-1])
-        else:
-            alone += chain
+            i = before[i]
+        if len(chain) > 1 or chain and firsts[chain[0]] < lasts[chain[0]]:
+            found.append(np.unique([firsts[chain], lasts[chain]]))
+        elif chain:
+            alone.append(int(firsts[chain[0]]))
+    ranks = np.unique(ys, return_inverse=True)[1]
     repeats, last = np.bincount(ranks)[ranks] > 1, (-1, 0)
     for i in sorted(alone, key=lambda i: (ranks[i], xs[i])):
         if repeats[i] and (ranks[i] != last[0] or xs[i] - last[1] >= _STEP):
-            found.append([i])
+            found.append(np.array([i]))
             last = ranks[i], xs[i]
     return found
 
@@ -148,16 +175,37 @@ def align(
     return [(start, end, int(partner[start]), float(same[start:end].mean())) for start, end in alike(same, min_words, min_identity)]
 
 
-def _find_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _some_texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The seeds of about ``_LETTERS_AT_ONCE`` of text at a time: ids, text numbers, places, hashes."""
     for batch in batches:
-        hashes, places = [np.empty(0, "int64")], [np.empty(0, "int64")]
-        for text in batch["text"]:
-            words = word_hashes(text)[0]
-            at = seeds(words)
-            places.append(at)
-            hashes.append(ngram_hashes(words, SEED)[at].view("int64") if len(at) else at)
-        ids = np.repeat(batch["id"].to_numpy(), [len(p) for p in places[1:]])
-        yield pd.DataFrame({"id": ids, "place": np.concatenate(places).astype("int32"), "seed": np.concatenate(hashes)})
+        group = batch["text"].str.len().fillna(0).cumsum() // _LETTERS_AT_ONCE
+        for _, part in batch.groupby(group, sort=False):
+            text, place, seed = seeds(part["text"].tolist())
+            yield part["id"].to_numpy()[text], text, place, seed
+
+
+def _count_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each seed of some texts once, with 2 if several of them hold it, else 1."""
+    for _, text, _, seed in _some_texts(batches):
+        order = np.argsort(seed, kind="stable")
+        text, seed = text[order], seed[order]
+        first = np.flatnonzero(np.diff(seed, prepend=seed[:1] - 1))
+        last = np.append(first[1:], len(seed))[: len(first)] - 1
+        yield pd.DataFrame({"seed": seed[first], "n": 1 + (text[first] != text[last]).astype("int64")})
+
+
+def repeated_seeds(texts: DataFrame) -> np.ndarray:
+    """A bit for each seed that several texts hold, found by the seed's last ``_FILTER_BITS`` bits.
+
+    The size is fixed. Seeds that share a bit with a repeated one pass too, the
+    more the larger the corpus, and are then sorted out by an exact join.
+    """
+    repeated = texts.mapInPandas(_count_seeds, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).filter("n > 1")
+    word = F.shiftrightunsigned(F.col("seed").bitwiseAND((1 << _FILTER_BITS) - 1), 6).cast("int")
+    bits = repeated.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(seed & 63 as int)))").alias("bits")).toArrow()
+    found = np.zeros(1 << (_FILTER_BITS - 6), "int64")
+    found[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    return found
 
 
 def unsettled(id_: int, places: np.ndarray, sources: np.ndarray, others: np.ndarray, min_words: int) -> list[tuple[int, int]]:
@@ -289,19 +337,34 @@ def repeated_passages(
     whole numbers and unique; rows with a null key are left out.
     """
     bound_batches()
+    spark = documents.sparkSession
     chosen = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
-    found = stored(chosen.mapInPandas(_find_seeds, "id long, place int, seed long"), "seeds")
-    chained = (
-        _first_matches(found, "first-seeds").repartition("id").sortWithinPartitions("id", "place")
-        .mapInPandas(lambda batches: _chain_matches(batches, min_words), "id long, source long, xs array<int>, ys array<int>")
-    )
+    with intermediate_files(spark):
+        return _find_passages(spark, chosen, min_words, min_identity).withColumnsRenamed({"id": key, "source": "source_id"})
+
+
+def _find_passages(spark: SparkSession, chosen: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    # Most seeds occur in one document only. They are left out before any place is stored or moved.
+    repeated = spark.sparkContext.broadcast(repeated_seeds(chosen))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = repeated.value
+        for ids, _, places, found in _some_texts(batches):
+            kept = known[(found & ((1 << _FILTER_BITS) - 1)) >> 6] >> (found & 63) & 1 == 1
+            yield pd.DataFrame({"id": ids[kept], "place": places[kept].astype("int32"), "seed": found[kept]})
 
     # Stretches start and end at multiples of the margin, so that many chains ask for the same.
     low = lambda places: F.greatest(F.floor(F.element_at(places, 1) / _MARGIN) - 1, F.lit(0)) * _MARGIN
     high = lambda places: (F.ceil((F.element_at(places, -1) + SEED) / _MARGIN) + 1) * _MARGIN
-    found = stored(chained.withColumns({
-        "x_low": low("xs").cast("int"), "x_high": high("xs").cast("int"), "y_low": low("ys").cast("int"), "y_high": high("ys").cast("int"),
-    }), "chains")
+    with intermediate_files(spark):
+        found = stored(chosen.mapInPandas(find, "id long, place int, seed long"), "seeds")
+        chained = (
+            _first_matches(found, "first-seeds").repartition("id").sortWithinPartitions("id", "place")
+            .mapInPandas(lambda batches: _chain_matches(batches, min_words), "id long, source long, xs array<int>, ys array<int>")
+        )
+        found = stored(chained.withColumns({
+            "x_low": low("xs").cast("int"), "x_high": high("xs").cast("int"), "y_low": low("ys").cast("int"), "y_high": high("ys").cast("int"),
+        }), "chains", keep=True)
     chained = found.filter("source is not null")
     whole = found.filter("source is null").select("id", F.col("xs")[0].alias("start"), F.col("xs")[1].alias("end"))
     asked = chained.select("id", F.col("x_low").alias("start"), F.col("x_high").alias("end")).union(
@@ -334,7 +397,7 @@ def repeated_passages(
     )
     known = passages.select(F.col("id").alias("known_id"), F.col("start_word").alias("low"), F.col("end_word").alias("high"))
     missed = exact.join(known, F.expr("id = known_id and start_word >= low and end_word <= high"), "left_anti")
-    return passages.union(missed).withColumnsRenamed({"id": key, "source": "source_id"})
+    return stored(passages.union(missed), "repeated-passages", keep=True)
 
 
 def without_words(text: Column, spans: Column) -> Column:
