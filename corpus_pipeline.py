@@ -1,18 +1,21 @@
 """Prepare a corpus of documents for language-model training, stage by stage.
 
 Each stage takes what the one before it kept. All but the last return the
-columns they were given; the last returns pieces of packed token sequences.
+columns they were given; the last returns pieces of packed token sequences. Null and empty texts have no
+language and go in the first stage; an empty table gives an empty result. Only
+the last stage changes the names of columns, and extra ones pass through the
+others.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm import jaccard_join, language_id, passage_chains, quality_rules, token_packing
-from farebox.session import stored
+from farebox.session import intermediate_files, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,10 +35,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
+    """Keep the document with the smallest id of each class of near copies.
+
+    Of rows that share an id only the first by their values stays. Rows without
+    an id are in no class and stay.
+    """
+    repeated = stored(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    order = Window.partitionBy("row.doc_id").orderBy("row")
+    shared = docs.join(repeated, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
+    first = shared.withColumn("nth", F.row_number().over(order)).filter("nth = 1").select("row.*")
+    single = docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(first)
+
     classes = jaccard_join.join_similar(docs)
     dropped = classes.filter("doc_id <> class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return single.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +80,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table of documents, each written before the next begins."""
+    """Apply all stages to the table of documents, each written before the next begins.
+
+    The stages' results stay in the shared folder; what else they write there goes.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "stage")
+        with intermediate_files(spark):
+            docs = stored(stage(spark, docs, sf_dir), "stage", keep=True)
     return docs
