@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.nulls import nan_as_null
 from farebox.profiles import YELLOW, Profile
+from farebox.session import intermediate_files
 from farebox.sinks.tables import align_to_table, create_empty_table, overwrite_partitions, table_exists
 from farebox.sources.csv import number_lines, parse_lines, scan_text_lines, typed_rows
 
@@ -122,7 +123,8 @@ def backfill_files(
             break
         group = pending[start:start + files_per_commit]
         names = [_base_name(p) for p in group]
-        write_file_rows(load(group), table)
+        with intermediate_files(spark):
+            write_file_rows(load(group), table)
         counts = written_rows(spark, table, names)
         record_files(spark, table, [(nm, "loaded", counts.get(nm, 0), None, None) for nm in names])
         loaded += names
@@ -138,10 +140,12 @@ def reload_file(spark: SparkSession, path: str, table: str, load: Callable[[list
     it again. The folder of the old delivery stays until the table is dropped.
     """
     name = _base_name(path)
-    create_empty_table(load([path]), table, partition_by=["source_file"], options=DYNAMIC)
-    location = spark.sql(f"DESCRIBE FORMATTED {table}").filter("col_name = 'Location'").first().data_type
-    folder = f"{location}/_reloaded/{uuid.uuid4().hex}"
-    align_to_table(load([path]), table).drop("source_file").write.parquet(folder)
+    with intermediate_files(spark):
+        delivered = load([path])
+        create_empty_table(delivered, table, partition_by=["source_file"], options=DYNAMIC)
+        location = spark.sql(f"DESCRIBE FORMATTED {table}").filter("col_name = 'Location'").first().data_type
+        folder = f"{location}/_reloaded/{uuid.uuid4().hex}"
+        align_to_table(delivered, table).drop("source_file").write.parquet(folder)
     rows = spark.read.parquet(folder).count()
     partition = f"PARTITION (source_file = {_quoted(name)})"
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {_quoted(folder)}")

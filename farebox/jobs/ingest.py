@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.profiles import Profile
+from farebox.session import intermediate_files
 from farebox.sinks.jdbc import write_jdbc
 from farebox.sinks.tables import DEFAULT_BATCH_ROWS, append_table, replace_table
 from farebox.sources.csv import read_source, trip_month_path
@@ -48,6 +49,8 @@ def ingest(
     chunksize: int = DEFAULT_BATCH_ROWS,
     profile: str | Profile | None = None,
     jdbc: Mapping[str, str] | None = None,
+    max_connections: int | None = None,
+    multiline: bool = False,
 ) -> LoadResult:
     """Load one file (or a month's files) into ``table``.
 
@@ -55,23 +58,27 @@ def ingest(
     failed load leaves the old table; ``append`` adds rows by column name
     and creates a missing table, duplicating rows on a rerun. ``chunksize``
     bounds the rows per written file or per database batch. ``jdbc`` holds
-    ``url``, ``user``, ``password`` and ``driver`` of an external database.
+    ``url``, ``user``, ``password`` and ``driver`` of an external database, which
+    at most ``max_connections`` writers use at once. ``multiline`` allows line
+    breaks inside quoted CSV fields.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     src = resolve_path(path, base, year, month)
-    df = read_source(spark, src, is_zones=is_zones, profile=profile)
     obs = Observation("load")
-    df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    _write(df, table, mode, chunksize, jdbc)
+    with intermediate_files(spark):
+        df = read_source(spark, src, is_zones=is_zones, profile=profile, multiline=multiline)
+        _write(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, mode, chunksize, jdbc, max_connections)
     return LoadResult(table, src, int(obs.get["rows"]))
 
 
-def _write(df: DataFrame, table: str, mode: str, chunksize: int, jdbc: Mapping[str, str] | None) -> None:
+def _write(df: DataFrame, table: str, mode: str, chunksize: int, jdbc: Mapping[str, str] | None,
+           max_connections: int | None) -> None:
     if jdbc is not None:
         props = dict(jdbc)
         url = props.pop("url")
-        write_jdbc(df, url, table, mode=mode, batch_rows=chunksize, properties=props)
+        write_jdbc(df, url, table, mode=mode, batch_rows=chunksize, properties=props,
+                   max_connections=max_connections)
     elif mode == "replace":
         replace_table(df, table, batch_rows=chunksize)
     else:

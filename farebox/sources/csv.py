@@ -110,6 +110,51 @@ def scan_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     )
 
 
+def join_quoted_lines(raw: DataFrame) -> DataFrame:
+    """Records of CSV files whose quoted fields may hold line breaks.
+
+    Takes and returns rows as :func:`scan_text_lines` does, one per record
+    instead of one per line. A line begins a record if an even number of quotes
+    comes before it in its file. That number is summed within each split of the
+    file and over the splits before, so a record may cross from one split into
+    the next ones; it then belongs to the split in which it begins. Only lines
+    of records that span several are gathered, one record at a time.
+
+    A file that ends within quotes raises :class:`CsvLoadError`.
+    """
+    quotes = F.length("raw") - F.length(F.replace("raw", F.lit('"')))
+    lines = stored(raw.select("*", F.monotonically_increasing_id().alias("at"), (quotes % 2).alias("odd")), "csv-lines")
+    in_split = Window.partitionBy("file_path", "block_start").orderBy("at")
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+
+    open_at = lines.groupBy("file_path", "file_name", "block_start").agg((F.sum("odd") % 2).alias("odd"))
+    unclosed = open_at.groupBy("file_name").agg(F.sum("odd").alias("odd")).filter("odd % 2 = 1").first()
+    if unclosed:
+        raise CsvLoadError(f"{unclosed.file_name}: a quoted field is not closed")
+    open_at = open_at.select("file_path", "block_start", F.coalesce(F.sum("odd").over(earlier) % 2, F.lit(0)).alias("open"))
+
+    def with_begin(columns: list[str]) -> DataFrame:
+        """Lines with the place at which their record begins, NULL if that is in an earlier split."""
+        before = F.coalesce(F.sum("odd").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        joined = lines.select(*columns).join(open_at, ["file_path", "block_start"])
+        begins = joined.withColumn("begins", (F.col("open") + before) % 2 == 0)
+        return begins.withColumn("begin", F.last(F.when(F.col("begins"), F.col("at")), ignorenulls=True).over(in_split))
+
+    last = with_begin(["file_path", "block_start", "at", "odd"]).groupBy("file_path", "block_start").agg(F.max("begin").alias("begin"))
+    place = F.when(F.col("begin").isNotNull(), F.struct(F.col("block_start").alias("block"), F.col("begin").alias("at")))
+    carried = last.select("file_path", "block_start", F.last(place, ignorenulls=True).over(earlier).alias("carried"))
+    placed = with_begin(lines.columns).join(carried, ["file_path", "block_start"]).withColumn("record", F.coalesce(place, "carried"))
+
+    alone = F.col("begins") & (F.col("odd") == 0)
+    parts = F.array_sort(F.collect_list(F.struct("block_start", "at", "raw")))
+    joined = placed.filter(~alone).groupBy("file_path", "file_name", "record").agg(F.array_join(F.transform(parts, lambda p: p["raw"]), "\n").alias("raw"))
+    records = placed.filter(alone).select("file_path", "file_name", "record", "raw").union(joined)
+    return (
+        records.select("file_path", "file_name", F.col("record.block").alias("block_start"), F.col("record.at").alias("at"), "raw")
+        .repartition("file_path", "block_start").sortWithinPartitions("file_path", "block_start", "at").drop("at")
+    )
+
+
 def _parse_header(text: str) -> tuple[str, ...]:
     return tuple(next(csv.reader(io.StringIO(text))))
 
@@ -326,7 +371,7 @@ def parse_lines(numbered: NumberedLines) -> ParsedLines:
     # The projections are written as SQL text: one call builds each of them,
     # however many columns and header groups there are.
     scan_cols = ["file_path", "file_name", "block_start", "line", "_mid", "_nb"]
-    options = "map('escape', '\"', 'mode', 'PERMISSIVE')"
+    options = "map('escape', '\"', 'mode', 'PERMISSIVE', 'multiLine', 'true', 'lineSep', '\\n')"
     t = numbered.scan.selectExpr(
         *scan_cols,
         f"from_csv(line, {sql_string(schema)}, {options}) AS _p",
@@ -534,6 +579,7 @@ def read_typed_csv(
     index_scope: str = "all",
     with_source_file: bool = False,
     on_problem: str = "fail",
+    multiline: bool = False,
 ) -> DataFrame:
     """Read headed CSV files, plain or gzip, typed by a schema profile.
 
@@ -541,10 +587,15 @@ def read_typed_csv(
     repeating the header on line 0. Without ``profile`` it is chosen from the
     first path: the zones flag, else ``green`` in the lower-cased path, else
     yellow. Output: ``index`` and the header's columns, typed.
+
+    With ``multiline`` quoted fields may hold line breaks, which are kept; line
+    numbers in errors then count records. Without it such a field is an error,
+    and lines are never shuffled.
     """
     first = paths if isinstance(paths, str) else paths[0]
     prof = choose_profile(first, is_zones=is_zones, profile=profile)
-    numbered = number_lines(scan_text_lines(spark, paths), lambda _name: prof)
+    raw = scan_text_lines(spark, paths)
+    numbered = number_lines(join_quoted_lines(raw) if multiline else raw, lambda _name: prof)
     parsed = parse_lines(numbered)
     return typed_rows(parsed, prof, index_scope=index_scope, with_source_file=with_source_file,
                       on_problem=on_problem)
@@ -568,7 +619,7 @@ def read_trip_month(spark: SparkSession, base: str, year: int = 2021, month: int
 
 
 def read_source(spark: SparkSession, path: str, is_zones: bool = False,
-                profile: str | Profile | None = None) -> DataFrame:
+                profile: str | Profile | None = None, multiline: bool = False) -> DataFrame:
     """Read any supported file: Parquet as it is, else typed CSV.
 
     Parquet keeps the file's names, order and types with NaN read as NULL and
@@ -578,7 +629,7 @@ def read_source(spark: SparkSession, path: str, is_zones: bool = False,
         from farebox.functions.nulls import nan_as_null
 
         return nan_as_null(spark.read.parquet(path))
-    return read_typed_csv(spark, path, profile=profile, is_zones=is_zones)
+    return read_typed_csv(spark, path, profile=profile, is_zones=is_zones, multiline=multiline)
 
 
 def apply_profile(df: DataFrame, profile: Profile) -> DataFrame:

@@ -20,12 +20,18 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.functions.nulls import nan_as_null
 from farebox.jobs.backfill import YELLOW_WITH_AIRPORT_FEE, record_files, write_file_rows
 from farebox.profiles import Profile
+from farebox.session import intermediate_files
 from farebox.sources.csv import number_lines, parse_lines, typed_rows
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, files_per_batch: int | None,
            available_now: bool, name: str | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with intermediate_files(batch.sparkSession):
+            handler(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
