@@ -7,11 +7,12 @@ entry per group (day, route), not per row, and the checkpoint makes a
 restart continue with every row counted exactly once.
 
 Day-keyed questions run in update mode: a micro-batch emits only the groups
-whose totals changed, with their full current values, and the result table
-(partitioned by day) has just the touched days rewritten, so the cost of a
-batch follows what arrived, not the size of the whole result. Replaying a
-batch writes the same values again. The single-row count runs in complete
-mode.
+whose totals changed, with their full current values. They are written beside
+the older rows, in a partition of their own, and readers take each group's
+newest row. A batch so never touches what earlier ones wrote: after a kill at
+any point, repeating it gives the same result. From time to time the newest rows
+are gathered in one partition, and those that they replace are dropped. The
+single-row count runs in complete mode.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from farebox.plans import trips as q
 from farebox.sinks.tables import create_empty_table, overwrite_partitions, replace_table, table_exists
 
 GREEN_PICKUP = "lpep_pickup_datetime"
+_VERSION, _KEYS = "result_version", "farebox.group_keys"
 
 
 def read_trip_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 8,
@@ -53,38 +55,35 @@ def run_complete(result: DataFrame, table: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def merge_changed_groups(changed: DataFrame, table: str, keys: list[str], day_col: str) -> None:
-    """Write groups whose values changed into a result table partitioned by day.
+def write_changed_groups(changed: DataFrame, batch_id: int, table: str, keys: list[str], gather_after: int = 32) -> None:
+    """Write the groups that a micro-batch changed; repeating a batch replaces its own rows only.
 
-    Only the days the changed groups fall on are rewritten: their current
-    rows minus the changed keys, plus the changed rows. The touched days, at
-    most a calendar's worth, prune the table's partitions. Spark writes the new
-    partitions in full before it puts them in the place of those it reads, and
-    the changed rows are held only while the batch runs, so a stream leaves no
-    files behind.
+    Each batch has a partition with an even number, twice its id. Once the
+    table has more than ``gather_after`` partitions, every group's newest row
+    is also written to the next odd number. Partitions below the odd number
+    before that are dropped, so readers that are at work keep their files.
     """
     spark = changed.sparkSession
-    changed = changed.persist()
-    try:
-        days = [r[0] for r in changed.select(day_col).distinct().collect()]
-        if not days:
-            return
-        if not table_exists(spark, table):
-            create_empty_table(changed, table, partition_by=[day_col], options={"partitionOverwriteMode": "dynamic"})
-        touched = F.col(day_col).isin([d for d in days if d is not None])
-        current = spark.table(table).where(touched | F.col(day_col).isNull() if None in days else touched)
-        kept = current.join(changed.select(*keys), [current[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
-        overwrite_partitions(kept.unionByName(changed), table)
-    finally:
-        changed.unpersist()
-
-
-def run_update(result: DataFrame, table: str, keys: list[str], day_col: str, checkpoint: str,
+    if not table_exists(spark, table):
+        create_empty_table(changed.withColumn(_VERSION, F.lit(0).cast("long")), table, partition_by=[_VERSION], options={"partitionOverwriteMode": "dynamic"})
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_KEYS}' = '{','.join(keys)}')")
+    overwrite_partitions(changed.withColumn(_VERSION, F.lit(2 * batch_id).cast("long")), table)
+
+    versions = sorted(int(r.partition.split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+    if len(versions) > gather_after:
+        overwrite_partitions(read_result(spark, table).withColumn(_VERSION, F.lit(2 * batch_id + 1).cast("long")), table)
+        gathered = max((v for v in versions if v % 2 and v < 2 * batch_id), default=0)
+        for version in versions:
+            if version < gathered:
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_VERSION} = {version})")
+
+
+def run_update(result: DataFrame, table: str, keys: list[str], checkpoint: str,
                available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
-    """Run a day-keyed streaming aggregate, merging changed groups into ``table``."""
+    """Run a day-keyed streaming aggregate, writing changed groups to ``table``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_changed_groups(batch, table, keys, day_col)
+        write_changed_groups(batch, batch_id, table, keys)
 
     writer = (result.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -98,10 +97,15 @@ def read_result(spark: SparkSession, table: str, columns: list[str] | None = Non
     """The current result table, columns in ``columns`` order when given.
 
     The stream writes the table from its own session, so the caller's
-    session refreshes its cached file listing before reading.
+    session refreshes its cached file listing before reading. Where the table
+    holds older rows of a group too, only the newest is read.
     """
     spark.catalog.refreshTable(table)
     df = spark.table(table)
+    if _VERSION in df.columns:
+        keys = spark.sql(f"SHOW TBLPROPERTIES {table} ('{_KEYS}')").first()["value"].split(",")
+        values = [c for c in df.columns if c not in (*keys, _VERSION)]
+        df = df.groupBy(*keys).agg(F.max_by(F.struct(*values), _VERSION).alias("newest")).select(*keys, "newest.*")
     return df.select(*columns) if columns else df
 
 
@@ -133,11 +137,11 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
     "daily_route_tips": daily_route_tips_stream,
 }
 NEEDS_ZONES = {"daily_route_revenue", "daily_route_tips"}
-# Group keys and day column of the day-keyed questions (run in update mode).
-DAY_KEYS: dict[str, tuple[list[str], str]] = {
-    "daily_max_distance": (["pickup_day"], "pickup_day"),
-    "daily_route_revenue": (["pickup_date", "pickup_loc", "dropoff_loc"], "pickup_date"),
-    "daily_route_tips": (["pickup_date", "pickup_loc", "dropoff_loc"], "pickup_date"),
+# Group keys of the day-keyed questions (run in update mode).
+DAY_KEYS: dict[str, list[str]] = {
+    "daily_max_distance": ["pickup_day"],
+    "daily_route_revenue": ["pickup_date", "pickup_loc", "dropoff_loc"],
+    "daily_route_tips": ["pickup_date", "pickup_loc", "dropoff_loc"],
 }
 # Result columns of each question, in their order.
 COLUMNS: dict[str, list[str]] = {
@@ -177,6 +181,5 @@ def start_trip_question(
     plan = PLANS[question]
     result = plan(trips, _zones(session, zones_path)) if question in NEEDS_ZONES else plan(trips)
     if question in DAY_KEYS:
-        keys, day_col = DAY_KEYS[question]
-        return run_update(result, table, keys, day_col, checkpoint, available_now)
+        return run_update(result, table, DAY_KEYS[question], checkpoint, available_now)
     return run_complete(result, table, checkpoint, available_now)

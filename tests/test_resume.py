@@ -27,7 +27,7 @@ from farebox.jobs.backfill import (
 from farebox.plans import trips as q
 from farebox.profiles import YELLOW_CSV_COLUMNS
 from farebox.streaming.aggregates import COLUMNS as QUESTION_COLUMNS
-from farebox.streaming.aggregates import read_result, start_trip_question
+from farebox.streaming.aggregates import read_result, start_trip_question, write_changed_groups
 from farebox.streaming.file_ingest import stream_csv_files, stream_parquet_files
 from tests.conftest import data_dir
 from tests.test_csv_loader import HEADER, row, write
@@ -193,6 +193,25 @@ def test_streamed_question_equals_batch_after_restart(spark, scratch):
     assert got == want
 
 
+def test_streamed_result_survives_a_kill_at_any_point(spark):
+    """Batches run again after their own rows, or part of the gathered ones, are gone, as a kill leaves them."""
+    table, keys = f"{new_db(spark)}.revenue", ["day", "zone"]
+    totals: dict[tuple, int] = {}
+    for batch_id in range(12):
+        changed = [(f"2025-11-{1 + (batch_id + i) % 5:02d}", None if i == 2 else f"zone {i}", 100 * batch_id + i) for i in range(4)]
+        totals |= {row[:2]: row[2] for row in changed}
+        rows = spark.createDataFrame(changed, "day string, zone string, total long")
+        write_changed_groups(rows, batch_id, table, keys, gather_after=3)
+        versions = [r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+        for lost in {f"result_version={2 * batch_id}", f"result_version={2 * batch_id + 1}"} & set(versions):
+            if lost.endswith(str(2 * batch_id)) or batch_id % 2:
+                spark.sql(f"ALTER TABLE {table} DROP PARTITION ({lost})")
+        write_changed_groups(rows, batch_id, table, keys, gather_after=3)
+        found = {(r.day, r.zone): r.total for r in read_result(spark, table).collect()}
+        assert found == totals
+    assert len(versions) < 12
+
+
 def test_reload_replaces_one_file_and_survives_a_failure(spark, scratch):
     table = f"{new_db(spark)}.trips"
     load = lambda group: load_parquet_files(spark, group)
