@@ -54,7 +54,12 @@ def chat_windows(
     Null roles and texts count as empty. Turns are ordered by turn number,
     null first, then role and text; repeated rows are turns of their own.
 
-    With h = ``budget`` less history and system turn, turns longer than h / 2
+    A system turn of more than half the ``budget`` less history is whole in the
+    first window only; later ones hold its beginning, up to that half. So what
+    is repeated stays in proportion to the conversation, however long the
+    system turn is. An empty table gives no windows.
+
+    With h = ``budget`` less history and the system turn so repeated, turns longer than h / 2
     tokens stand alone. The others join the span in which their prefix sum of
     tokens ends, in steps of h / 2, so a span never exceeds h.
     """
@@ -70,7 +75,8 @@ def chat_windows(
         .withColumn("ends", F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("is_system", (F.col("position") == 1) & (F.col("role") == "system"))
         .withColumn("system_tokens", F.max(F.when(F.col("is_system"), F.col("tokens")).otherwise(0)).over(whole))
-        .withColumn("half", F.greatest(F.floor((budget - history_budget - F.col("system_tokens")) / 2), F.lit(1)))
+        .withColumn("repeated_tokens", F.least("system_tokens", F.lit(max((budget - history_budget) // 2, 1))))
+        .withColumn("half", F.greatest(F.floor((budget - history_budget - F.col("repeated_tokens")) / 2), F.lit(1)))
         .withColumn("alone", F.col("tokens") > F.col("half"))
         .withColumn("step", F.ceil(F.col("ends") / F.col("half")))
     )
@@ -88,9 +94,12 @@ def chat_windows(
     next_window = F.when(F.col("to_span_end") <= history_budget, F.col("window") + 1).otherwise(F.col("window"))
     last_window = F.when(F.col("is_system"), F.col("windows") - 1).otherwise(F.least(next_window, F.col("windows") - 1))
     shown = spans.select(
-        "conv", "position", "role", "text", F.col("window").alias("home"),
+        "conv", "position", "role", "text", F.col("window").alias("home"), "is_system", "tokens", "repeated_tokens",
         F.explode(F.sequence("window", last_window)).alias("window"),
     )
+    beginning = F.substring(F.col("text"), F.lit(1), F.floor(F.length("text") * F.col("repeated_tokens") / F.col("tokens")).cast("int"))
+    shortened = F.col("is_system") & (F.col("window") > F.col("home")) & (F.col("repeated_tokens") < F.col("tokens"))
+    shown = shown.withColumn("text", F.when(shortened, beginning).otherwise(F.col("text")))
 
     head = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(TURN_SEP))
     in_window = Window.partitionBy("conv", "window").orderBy("position")

@@ -212,6 +212,17 @@ def test_chat_windows_read_back(spark):
     assert "".join(r.loss for r in rows) == "".join(t or "" for _, _, role, t in turns if role == "assistant")
 
 
+def test_a_long_system_turn_is_not_repeated_whole(spark):
+    # Made-up turns: a system turn far beyond the budget, then many short ones.
+    turns = [(1, 0, "system", "rule " * 4000)] + [(1, n, ("assistant", "user")[n % 2], f"turn {n}") for n in range(1, 501)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat_windows.chat_windows(table)
+    rows = windows.select("text", chat_windows.window_turns(F.col("text"), F.col("repeated")).alias("own")).orderBy("window").collect()
+    assert [(t.role, t.text) for r in rows for t in r.own] == [(role, text) for _, _, role, text in turns]
+    assert sum(len(r.text) for r in rows) < 5 * sum(len(t[3]) + 40 for t in turns)
+    assert all("rule rule" in r.text for r in rows) and chat_windows.chat_windows(table.limit(0)).count() == 0
+
+
 def test_bad_hosts_are_blocked_and_rules_win(spark):
     pages = [(i, f"http://{host}/x/{i}?q", bad) for i, (host, bad) in enumerate(
         [("bad.one.com", True)] * 60 + [("good.one.com", False)] * 60 + [("rare.two.com", True)] + [("ok.two.com", False)] * 60)]
