@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.plans import feeds
+from farebox.jobs.pages import store_pages
+from farebox.plans import feeds, fleet
 from farebox.plans import trips as q
 from farebox.plans.quality import trip_file_quality as file_quality
 from farebox.sinks.tables import replace_table
-from farebox.session import run_database, stored
+from farebox.session import new_run_folder, run_database, stored
 from farebox.sources.parquet import read_parquet
 
 GREEN_PICKUP = "lpep_pickup_datetime"
@@ -167,3 +168,21 @@ def route_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical and slow yellow travel times per route and hour of pickup."""
     return feeds.route_travel_times(
         _yellow(spark, tables_dir), _zones(spark, tables_dir), YELLOW_PICKUP, "tpep_dropoff_datetime")
+
+
+def page_route_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow revenue per day and route in numbered pages of 100 rows, highest first."""
+    revenue = q.daily_route_revenue_groups(_yellow(spark, tables_dir), _zones(spark, tables_dir), YELLOW_PICKUP)
+    revenue = revenue.select("pickup_date", "pickup_loc", "dropoff_loc", "total_amount")
+    order = [F.col("total_amount").desc_nulls_first(), F.col("pickup_date"), F.col("pickup_loc"), F.col("dropoff_loc")]
+    return store_pages(revenue, new_run_folder(spark, "pages"), order)
+
+
+def peak_taxis_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most yellow taxis with passengers at one moment of each day."""
+    return fleet.peak_taxis_in_use(_yellow(spark, tables_dir), YELLOW_PICKUP, "tpep_dropoff_datetime")
+
+
+def shared_ride_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow rides that each route would save if two trips within five minutes shared a taxi."""
+    return fleet.shared_ride_savings(_yellow(spark, tables_dir), _zones(spark, tables_dir), YELLOW_PICKUP)

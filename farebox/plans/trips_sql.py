@@ -263,3 +263,45 @@ SELECT pickup_loc, dropoff_loc, pickup_hour, len(all_took) AS trips,
        all_took[(9 * len(all_took) + 9) // 10] / 1e6 AS p90_seconds
 FROM s
 """
+
+PAGE_ROUTE_REVENUE_SQL = f"""
+WITH n AS (
+  SELECT row_number() OVER (ORDER BY total_amount DESC NULLS FIRST, pickup_date, pickup_loc, dropoff_loc) AS position, *
+  FROM ({YELLOW_DAILY_ROUTE_REVENUE_SQL})
+)
+SELECT (position - 1) // 100 + 1 AS page, position, pickup_date, pickup_loc, dropoff_loc, total_amount FROM n
+"""
+
+PEAK_TAXIS_IN_USE_SQL = """
+WITH t AS (
+  SELECT tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b
+  FROM (SELECT DISTINCT * FROM yellow_trips) WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+),
+d AS (SELECT DISTINCT CAST(a AS DATE) AS day FROM t),
+m AS (SELECT day, CAST(day AS TIMESTAMP) AS moment FROM d UNION SELECT CAST(a AS DATE), a FROM t),
+s AS (SELECT a, row_number() OVER (ORDER BY a) AS n FROM t),
+e AS (SELECT b, row_number() OVER (ORDER BY b) AS n FROM t),
+starts AS (SELECT a, MAX(n) AS n FROM s GROUP BY a),
+ends AS (SELECT b, MAX(n) AS n FROM e GROUP BY b),
+u AS (
+  SELECT m.day, m.moment, coalesce(starts.n, 0) - coalesce(ends.n, 0) AS n
+  FROM m ASOF LEFT JOIN starts ON m.moment >= starts.a ASOF LEFT JOIN ends ON m.moment >= ends.b
+)
+SELECT day AS pickup_date, CAST(MAX(n) AS BIGINT) AS peak_trips, arg_min(moment, (-n, moment)) AS peak_time FROM u GROUP BY day
+"""
+
+SHARED_RIDE_SAVINGS_SQL = f"""
+WITH z AS ({ZONE_LABELS_SQL}),
+t AS (
+  SELECT p.label AS pickup_loc, d.label AS dropoff_loc, tpep_pickup_datetime AS moment
+  FROM (SELECT DISTINCT * FROM yellow_trips) JOIN z p ON PULocationID = p.LocationID JOIN z d ON DOLocationID = d.LocationID
+),
+g AS (
+  SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY pickup_loc, dropoff_loc ORDER BY moment) > INTERVAL 5 MINUTE, false) AS late FROM t
+),
+r AS (
+  SELECT *, SUM(CAST(late AS INT)) OVER (PARTITION BY pickup_loc, dropoff_loc ORDER BY moment ROWS UNBOUNDED PRECEDING) AS row FROM g
+),
+c AS (SELECT pickup_loc, dropoff_loc, row, COUNT(*) AS n FROM r GROUP BY ALL)
+SELECT pickup_loc, dropoff_loc, CAST(SUM(n) AS BIGINT) AS trips, CAST(SUM(n // 2) AS BIGINT) AS saved_rides FROM c GROUP BY ALL
+"""
