@@ -109,7 +109,8 @@ def pack_documents(
     # One row per partition of the input, some bytes each.
     totals = tokenized.groupBy("part").agg(F.max(F.col("start") + F.col("length")).alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
+    # Stored, so that Spark knows their size and moves no tokens while they are few enough to broadcast.
+    bases = stored(totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")), "partition-starts")
 
     placed = tokenized.join(bases, "part").withColumn("place", F.col("base") + F.col("start"))
     first, last = F.floor(F.col("place") / length), F.floor((F.col("place") + F.col("length") - 1) / length)
