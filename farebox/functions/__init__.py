@@ -4,7 +4,6 @@ from farebox.functions.nulls import NULL_TOKENS, nan_as_null, nan_to_null, norma
 from farebox.functions.scalar import (
     LABEL_SEPARATOR,
     cents,
-    date_literal,
     dollars,
     exact_money_sum,
     parse_timestamp_ntz,
@@ -18,7 +17,6 @@ __all__ = [
     "LABEL_SEPARATOR",
     "NULL_TOKENS",
     "cents",
-    "date_literal",
     "dollars",
     "exact_money_sum",
     "nan_as_null",

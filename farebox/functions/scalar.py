@@ -73,9 +73,3 @@ def ts_literal(value: str | dt.datetime | dt.date) -> Column:
     elif isinstance(value, dt.date):
         value = value.isoformat() + " 00:00:00"
     return F.lit(value).cast("timestamp_ntz")
-
-
-def date_literal(value: str | dt.date) -> Column:
-    if isinstance(value, dt.date):
-        value = value.isoformat()
-    return F.lit(value).cast("date")

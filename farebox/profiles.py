@@ -53,10 +53,6 @@ class Profile:
     types: dict[str, T.DataType] = field(default_factory=dict)
     timestamps: tuple[str, ...] = ()
 
-    @property
-    def pickup_column(self) -> str | None:
-        return self.timestamps[0] if self.timestamps else None
-
     def declared(self, column: str) -> T.DataType | None:
         if column in self.timestamps:
             return T.TimestampNTZType()
