@@ -8,15 +8,18 @@ Green questions read ``lpep_pickup_datetime``, yellow ones
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.jobs.pages import store_pages
-from farebox.plans import feeds, fleet
+from farebox.operators.filters import filter_time_range
+from farebox.plans import demand, feeds, fleet
 from farebox.plans import trips as q
 from farebox.plans.quality import trip_file_quality as file_quality
 from farebox.sinks.tables import replace_table
-from farebox.session import new_run_folder, run_database, stored
+from farebox.session import intermediate_files, new_run_folder, run_database, stored
 from farebox.sources.parquet import read_parquet
 
 GREEN_PICKUP = "lpep_pickup_datetime"
@@ -186,3 +189,22 @@ def peak_taxis_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_ride_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow rides that each route would save if two trips within five minutes shared a taxi."""
     return fleet.shared_ride_savings(_yellow(spark, tables_dir), _zones(spark, tables_dir), YELLOW_PICKUP)
+
+
+def forecast_zone_pickups(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Write the yellow pickups of every zone and hour of December 2025, with their forecast, and read them back.
+
+    They go to ``zone_pickup_forecast``, and the forecast's error against that
+    of repeating the pickups of 35 days earlier to ``zone_pickup_forecast_accuracy``.
+    Without ``database`` both tables are in one of this session's own.
+    """
+    database = database or run_database(spark)
+    month, weeks = dt.date(2025, 12, 1), 13
+    needed = filter_time_range(_yellow(spark, tables_dir), YELLOW_PICKUP, month - dt.timedelta(weeks=weeks), dt.date(2026, 1, 1))
+    with intermediate_files(spark):
+        hourly = stored(demand.hourly_pickups(needed, YELLOW_PICKUP), "hourly-pickups")
+        forecast = demand.forecast_pickups(hourly, _zones(spark, tables_dir), month, weeks)
+        replace_table(forecast, f"{database}.zone_pickup_forecast")
+        accuracy = demand.forecast_accuracy(spark.table(f"{database}.zone_pickup_forecast"), hourly)
+        replace_table(accuracy, f"{database}.zone_pickup_forecast_accuracy")
+    return spark.table(f"{database}.zone_pickup_forecast")
