@@ -245,13 +245,14 @@ def _with_offsets(spark: SparkSession, t: DataFrame, splits: DataFrame, profile_
     # One row per input file, the same listing Spark keeps on the driver.
     file_rows = sorted((r.asDict() for r in per_file.collect()), key=lambda r: (r["file_name"], r["file_path"]))
     groups, files, per_file_info, data_rows, refused = _group_files(file_rows, profile_for, header_fault)
-    # Stored, so that Spark knows its size before it decides how to join.
+    # Both are stored, so that Spark knows their sizes before it joins them to the
+    # lines: it overrates an unfinished join, and would shuffle every line for it.
     file_df = stored(spark.createDataFrame(
         [(p, gid, before) for p, (gid, before) in per_file_info.items()],
         "file_path string, gid int, rows_before long").coalesce(1), "csv-files")
-    offsets = splits.join(file_df, "file_path").select(
+    offsets = stored(splits.join(file_df, "file_path").select(
         "file_path", "block_start", "mid0", "nb0", "lines_before", "nb_before", "gid", "rows_before"
-    )
+    ), "csv-offsets")
     return NumberedLines(t, offsets, file_df, groups, files, data_rows, refused)
 
 
