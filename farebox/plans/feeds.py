@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.nulls import nan_as_null
 from farebox.operators.joins import join_route, zone_labels
+from farebox.operators.repeats import distinct_rows
 from farebox.plans.quality import file_month_start
 
 COMBINED_COLUMNS = (
@@ -23,10 +24,10 @@ def check_trips(trips: DataFrame, zones: DataFrame, pickup_col: str, below: floa
     ``month``: the pickup lies in the month that ``source_file`` names.
     ``distance``: the trip is shorter than ``below`` miles. ``pickup_zone`` and
     ``dropoff_zone``: the lookup knows the zone. NULL breaks a rule, and NaN
-    counts as NULL.
+    counts as NULL. Only trips whose hash occurs again are shuffled.
     """
     ids = zones.select("LocationID").distinct()
-    distinct = nan_as_null(trips).distinct()
+    distinct = distinct_rows(nan_as_null(trips))
     known = distinct.join(ids.toDF("_pu_zone"), F.col("PULocationID") == F.col("_pu_zone"), "left")
     known = known.join(ids.toDF("_do_zone"), F.col("DOLocationID") == F.col("_do_zone"), "left")
     start, pickup = file_month_start(), F.col(pickup_col)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.session import stored
+from farebox.operators.repeats import split_repeats
 
 
 def file_month_start(source_file: str = "source_file"):
@@ -29,10 +29,7 @@ def trip_file_quality(trips: DataFrame, zones: DataFrame, pickup_col: str, dropo
     earlier row of the file), ``outside_file_month``, ``dropoff_not_after_pickup``,
     ``bad_distance`` (zero, negative or NaN), ``refunds`` (negative total) and
     ``unknown_zone`` (pickup or drop-off ID NULL or not in the lookup)."""
-    hashed = trips.withColumn("_hash", F.xxhash64(*(F.col(f"`{c}`") for c in trips.columns)))
-    # Stored, so that Spark knows its size before it decides how to join.
-    again = stored(hashed.groupBy("_hash").count().filter("count > 1").select("_hash"), "repeated-hashes")
-    alike = hashed.join(again, "_hash", "left_semi").groupBy(*(F.col(f"`{c}`") for c in trips.columns)).count()
+    alike = split_repeats(trips)[1].groupBy(*(F.col(f"`{c}`") for c in trips.columns)).count()
     repeats = alike.groupBy(F.col("source_file").alias("_file")).agg(F.sum(F.col("count") - 1).alias("_repeats"))
 
     ids = zones.select(F.col("LocationID").alias("_zone")).distinct()
