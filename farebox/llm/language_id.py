@@ -4,6 +4,11 @@ Training counts the 1-, 2- and 3-grams of every labelled text in one pass over
 the data. The model is a matrix of log probabilities with one row per hash
 bucket and one column per language, so its size is bounded by the number of
 languages and never by the data.
+
+The posterior says which learned language is nearest, and is close to 1 for any
+long text, also one in a language that was never learned. Whether the text is in
+the nearest language at all shows in its mean log probability per n-gram: texts
+in other languages fall below a limit that the model itself gives.
 """
 
 from __future__ import annotations
@@ -50,23 +55,37 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages with their log priors and the log probability of each bucket."""
+    """Languages with their log priors and the log probability of each bucket.
+
+    ``foreign`` is, for each language, the mean log probability per n-gram that
+    it gives to texts of the learned language most like it, but at least half way
+    from n-grams at random to its own texts; ``spread`` is the deviation of
+    single n-grams.
+    """
 
     languages: tuple[str, ...]
     log_prior: np.ndarray
     log_probability: np.ndarray
+    foreign: np.ndarray
+    spread: np.ndarray
+
+    def score(self, text: str | None) -> tuple[str, float, bool]:
+        """The likeliest language, its posterior, and whether the text fits it.
 
-    def score(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior; ``und`` and 0 without any letter."""
-        total = None
+        ``und``, 0 and false without any letter. A text fits unless its mean log
+        probability is below ``foreign`` by more than chance: three deviations,
+        with the three n-grams that end at a character taken as one observation.
+        """
+        total, n = None, 0
         for buckets in ngram_buckets(text or ""):
             part = np.ones(len(buckets)) @ self.log_probability[buckets]
-            total = part if total is None else total + part
+            total, n = part if total is None else total + part, n + len(buckets)
         if total is None:
-            return UNDETERMINED, 0.0
-        total += self.log_prior
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+            return UNDETERMINED, 0.0, False
+        posterior = total + self.log_prior
+        best = int(posterior.argmax())
+        fits = total[best] / n >= self.foreign[best] - 3 * self.spread[best] / np.sqrt(n / 3)
+        return self.languages[best], float(1 / np.exp(posterior - posterior[best]).sum()), bool(fits)
 
 
 def _count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,21 +123,31 @@ def train_language_model(documents: DataFrame, text: str = "text", lang: str = "
     table = np.zeros(((1 << _BUCKET_BITS) + 1, len(languages)))
     table[counts["bucket"], [languages.index(x) for x in counts["lang"]]] = counts["n"]
     smoothed = table[:-1] + 0.5
-    return LanguageModel(languages, np.log(table[-1]), np.log(smoothed / smoothed.sum(axis=0)))
+    logs = np.log(smoothed / smoothed.sum(axis=0))
+    seen = table[:-1].sum(axis=0)
+    share = table[:-1] / np.maximum(seen, 1)
+    means = share.T @ logs  # of texts in one language (row) under another (column)
+    spread = np.sqrt(np.maximum((share * logs**2).sum(axis=0) - means.diagonal() ** 2, 0))
+    half_way = (means.diagonal() + logs.mean(axis=0)) / 2
+    np.fill_diagonal(means, -np.inf)
+    foreign = np.vstack([means[seen > 0], half_way]).max(axis=0)
+    return LanguageModel(languages, np.log(table[-1]), logs, foreign, spread)
 
 
 def predict_language(model: LanguageModel, text: Column, documents: DataFrame) -> Column:
-    """``struct(lang, score)`` for each text of ``documents``; the score is a posterior, 0 to 1.
+    """``struct(lang, score, fits)`` for each text of ``documents``.
 
-    Null texts and texts without a letter give ``und`` and 0, as does a model
-    that has seen no labelled row. Ties go to the first language by name.
+    The score is a posterior, 0 to 1; ``fits`` is false for texts unlike all
+    learned languages. Null texts and texts without a letter give ``und``, 0 and
+    false, as does a model that has seen no labelled row. Ties go to the first
+    language by name.
     """
     bound_batches()
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, fits boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        found = [shared.value.score(t) if shared.value.languages else (UNDETERMINED, 0.0) for t in texts]
-        return pd.DataFrame(found, columns=["lang", "score"])
+        found = [shared.value.score(t) if shared.value.languages else (UNDETERMINED, 0.0, False) for t in texts]
+        return pd.DataFrame(found, columns=["lang", "score", "fits"])
 
     return predict(text)

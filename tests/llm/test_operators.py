@@ -178,12 +178,13 @@ def test_exact_search_matches_brute_force(spark):
 
 def test_language_of_held_out_texts(spark):
     sample = {"one": "the cat and the dog sat there", "two": "der hund und die katze sitzen dort"}
-    texts = [" ".join(random.Random(i).sample(sample[lang].split(), 5)) for i in range(40) for lang in sample] + [None, "12 !?"]
-    docs = documents(spark, texts, [*(lang for _ in range(40) for lang in sample), "one", None])
+    texts = [" ".join(random.Random(i).sample(sample[lang].split(), 5)) for i in range(40) for lang in sample] + [None, "12 !?", "qvyx zzuj wqak " * 9]
+    docs = documents(spark, texts, [*(lang for _ in range(40) for lang in sample), "one", None, None])
     model = language_id.train_language_model(docs.filter("doc_id < 40"))
     found = docs.select("doc_id", "lang", language_id.predict_language(model, F.col("text"), docs).alias("p")).collect()
     assert all(r.p.lang == r.lang and 0.5 < r.p.score <= 1 for r in found if 40 <= r.doc_id < 80)
-    assert [r.p.lang for r in found if r.doc_id >= 80] == ["und", "und"]
+    assert [r.p.lang for r in found if 80 <= r.doc_id < 82] == ["und", "und"]
+    assert [r.doc_id for r in found if not r.p.fits] == [80, 81, 82]  # the last is in neither language
     nothing = language_id.train_language_model(docs.limit(0))
     assert docs.select(language_id.predict_language(nothing, F.col("text"), docs)["lang"]).distinct().collect() == [("und",)]
 

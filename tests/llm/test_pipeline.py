@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 from tests.llm.test_operators import words
@@ -30,7 +31,10 @@ def labels(spark, scratch):
 
 
 def test_texts_without_a_language_go(spark):
-    docs = documents(spark, [" ".join(words(i, 40)) for i in range(6)] + [None, "", "12 34 !"])
+    texts = [" ".join(words(i, 40)) for i in range(6)]
+    texts[3:] = [t.translate(str.maketrans("abcdefgh", "stuvwxyz")) for t in texts[3:]]  # a second language
+    docs = documents(spark, texts + [None, "", "12 34 !", "живут они там " * 20])
+    docs = docs.withColumn("lang", F.expr("case when doc_id < 3 then 'one' when doc_id < 6 then 'two' end"))
     assert texts_by_id(pipeline.keep_known_languages(spark, docs, "")).keys() == set(range(6))
 
 
