@@ -19,10 +19,10 @@ from farebox.session import intermediate_files, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays doubtful."""
+    """Drop documents without letters, in no language that the labels name, or between two of them."""
     model = language_id.train_language_model(docs)
     found = language_id.predict_language(model, F.col("text"), docs)
-    return docs.filter((found["lang"] != language_id.UNDETERMINED) & (found["score"] >= 0.5))
+    return docs.filter(found["fits"] & (found["score"] >= 0.5))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
