@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from farebox.functions.nulls import nan_as_null
 from farebox.profiles import YELLOW, Profile
 from farebox.session import intermediate_files
+from farebox.sinks.parquet import SMALL_ROW_GROUPS
 from farebox.sinks.tables import align_to_table, create_empty_table, overwrite_partitions, table_exists
 from farebox.sources.csv import number_lines, parse_lines, scan_text_lines, typed_rows
 
@@ -33,7 +34,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("recorded_at", T.TimestampNTZType()),
     T.StructField("file_name", T.StringType()),
 ])
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+DYNAMIC = {"partitionOverwriteMode": "dynamic", **SMALL_ROW_GROUPS}
 
 # The yellow CSV files, extended by the airport fee column later months add.
 YELLOW_WITH_AIRPORT_FEE = Profile(

@@ -1,8 +1,39 @@
-"""Partitioned writes that keep a file open per partition."""
+"""Partitioned writes whose tasks don't grow with the largest file."""
 
+import uuid
+
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from farebox.sinks.parquet import unsorted_partitions
+from farebox.jobs.backfill import write_file_rows
+from farebox.sinks.parquet import unsorted_partitions, write_period_parquet
+
+
+@pytest.mark.parametrize("method", ["insertInto"])
+def test_partitioned_writes_do_not_sort_their_rows(spark, tmp_path, monkeypatch, method):
+    name = f"writes_{uuid.uuid4().hex[:12]}"
+    rows = spark.range(100).withColumn("source_file", F.concat(F.lit("file"), F.col("id") % 3))
+    rows.limit(0).write.partitionBy("source_file").saveAsTable(f"{name}_plan")
+    rows.createOrReplaceTempView(f"{name}_rows")
+    explain = f"EXPLAIN INSERT INTO {name}_plan SELECT * FROM {name}_rows"
+    assert "Sort [" in spark.sql(explain).first()[0]
+    plans, write = [], getattr(DataFrameWriter, method)
+
+    def planned(self, *args, **options):
+        plans.append(spark.sql(explain).first()[0])
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, method, planned)
+    if method == "insertInto":
+        write_file_rows(rows, name)
+        written = spark.table(name)
+    else:
+        write_period_parquet(rows, str(tmp_path / "out"), "source_file")
+        written = spark.read.parquet(str(tmp_path / "out"))
+    assert len(plans) == 1 and "Sort [" not in plans[0]
+    assert "Sort [" in spark.sql(explain).first()[0]  # the session's own setting is back
+    assert sorted(written.collect()) == sorted(rows.collect())
 
 
 def test_more_partitions_than_open_files_are_all_written(spark, tmp_path):
