@@ -33,20 +33,25 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/farebox-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
+def stored(df: DataFrame, purpose: str, keep: bool = False, row_group_mb: int | None = None) -> DataFrame:
     """Write ``df`` once below :func:`work_root` and read it back.
 
     The result no longer depends on executors or on the plan that made it, so
     later jobs neither repeat the work nor lose it with a machine. It is
     deleted at the end of the :func:`intermediate_files` block around this
     call; with ``keep``, at the end of the next one further out, if any.
+    A scan splits files between row groups only: a small ``row_group_mb`` spreads
+    rows that one task wrote over many.
     """
     spark = df.sparkSession
     path = new_run_folder(spark, purpose)
     blocks = _BLOCKS.get()[: -1 if keep else None]
     if blocks:
         blocks[-1].append(path)
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    if row_group_mb:
+        writer = writer.option("parquet.block.size", row_group_mb * 1024 * 1024)
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -176,15 +176,16 @@ def number_lines(
         "file_path",
         "file_name",
         "block_start",
-        F.regexp_replace("raw", "\r$", "").alias("line"),
+        F.when(F.contains("raw", F.lit("\r")), F.regexp_replace("raw", "\r$", "")).otherwise(F.col("raw")).alias("line"),
         F.monotonically_increasing_id().alias("_mid"),
     )
     # Counts only non-blank lines: the branch, and so the id's counter, is
     # evaluated for non-blank lines alone.
     t = t.withColumn("_nb", F.when(F.col("line") != "", F.monotonically_increasing_id()))
     # Spark may split the files differently in each scan, so the ids are made
-    # once and kept; everything below reads the stored lines.
-    t = stored(t, "csv-lines")
+    # once and kept; everything below reads the stored lines. One task reads a
+    # whole gzip file, but many can parse its lines.
+    t = stored(t, "csv-lines", row_group_mb=8)
 
     splits = t.groupBy("file_path", "file_name", "block_start").agg(
         F.count(F.lit(1)).alias("n_all"),

@@ -1,5 +1,7 @@
-"""Partitioned writes whose tasks don't grow with the largest file."""
+"""Partitioned writes and CSV loads whose tasks don't grow with the largest file."""
 
+import gzip
+import random
 import uuid
 
 import pytest
@@ -7,10 +9,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farebox.jobs.backfill import write_file_rows
+from farebox.profiles import YELLOW
 from farebox.sinks.parquet import unsorted_partitions, write_period_parquet
+from farebox.sources.csv import number_lines, scan_text_lines
 
 
-@pytest.mark.parametrize("method", ["insertInto"])
+@pytest.mark.parametrize("method", ["insertInto", "parquet"])
 def test_partitioned_writes_do_not_sort_their_rows(spark, tmp_path, monkeypatch, method):
     name = f"writes_{uuid.uuid4().hex[:12]}"
     rows = spark.range(100).withColumn("source_file", F.concat(F.lit("file"), F.col("id") % 3))
@@ -42,3 +46,15 @@ def test_more_partitions_than_open_files_are_all_written(spark, tmp_path):
         rows.write.partitionBy("part").parquet(str(tmp_path / "out"))
     written = spark.read.parquet(str(tmp_path / "out")).select("id", F.col("part").cast("long"))
     assert sorted(written.collect()) == sorted(rows.collect())
+
+
+def test_lines_of_one_gzip_file_are_parsed_by_many_tasks(spark, tmp_path):
+    path = str(tmp_path / "yellow_tripdata_2021-01_000.csv.gz")
+    texts = random.Random(1)  # made-up text that hardly compresses
+    with gzip.open(path, "wt", compresslevel=1) as f:
+        f.write("VendorID,note\r\n")
+        f.writelines(f"{i},{texts.randbytes(400).hex()}\r\n" for i in range(40_000))
+    numbered = number_lines(scan_text_lines(spark, path), lambda _name: YELLOW)
+    assert numbered.scan.groupBy(F.spark_partition_id()).count().count() > 1
+    assert numbered.data_rows == 40_000
+    assert numbered.scan.filter(F.col("line").endswith("\r")).isEmpty()
