@@ -73,6 +73,22 @@ def intermediate_files(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def small_methods(spark: SparkSession) -> Iterator[None]:
+    """Let rows computed in this block run in methods that the JVM compiles.
+
+    It leaves methods above 8 KB uncompiled, such as the one that Spark generates
+    to parse a wide CSV line. Spark then computes the row in smaller methods.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), 8000)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_database(spark: SparkSession) -> str:
     """A database of this session's own, with its own fresh location.
 

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.session import small_methods
 from farebox.sinks.parquet import unsorted_partitions
 
 DEFAULT_BATCH_ROWS = 100_000
@@ -135,5 +136,5 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     among its options (see :func:`create_empty_table`); other partitions are
     left untouched, so rewriting a partition is idempotent.
     """
-    with unsorted_partitions(df.sparkSession):
+    with unsorted_partitions(df.sparkSession), small_methods(df.sparkSession):
         align_to_table(df, name).write.mode("overwrite").insertInto(name)

@@ -40,6 +40,15 @@ def test_partitioned_writes_do_not_sort_their_rows(spark, tmp_path, monkeypatch,
     assert sorted(written.collect()) == sorted(rows.collect())
 
 
+def test_wide_rows_are_written_by_methods_that_the_jvm_compiles(spark, monkeypatch):
+    setting, seen, write = "spark.sql.codegen.hugeMethodLimit", [], DataFrameWriter.insertInto
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "insertInto", lambda *a, **k: seen.append(spark.conf.get(setting)) or write(*a, **k))
+    write_file_rows(spark.range(3).withColumn("source_file", F.lit("file")), f"writes_{uuid.uuid4().hex[:12]}")
+    assert [int(limit) <= 8000 for limit in seen] == [True]
+    assert spark.conf.get(setting) == before
+
+
 def test_more_partitions_than_open_files_are_all_written(spark, tmp_path):
     rows = spark.range(0, 1000, 1, 2).withColumn("part", F.col("id") % 7)
     with unsorted_partitions(spark, open_files=2):
