@@ -249,3 +249,12 @@ def test_audit_names_each_fault_once(spark):
     assert found == {("a", 1): "repeated", ("a", 2): "altered", ("a", 3): "altered", ("a", 4): "missing",
                      ("a", 9): "unexpected", ("b", 0): "missing"}
     assert audit_loaded_rows(files, files).isEmpty()
+
+
+def test_audit_reads_each_side_once(spark, scratch):
+    path = os.path.join(scratch, "audited")
+    spark.range(10).selectExpr("'a' source_file", "id index", "id amount").write.parquet(path)
+    files, read = spark.read.parquet(path), spark.sparkContext.accumulator(0)
+    counted = files.rdd.map(lambda r: read.add(1) or r).toDF(files.schema)
+    assert [r.finding for r in audit_loaded_rows(counted, files.filter("index > 0")).collect()] == ["missing"]
+    assert read.value == 10
