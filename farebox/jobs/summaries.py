@@ -17,6 +17,7 @@ from farebox.functions.nulls import nan_as_null
 from farebox.functions.scalar import cents, dollars, pickup_day
 from farebox.jobs.backfill import load_parquet_files, reload_file
 from farebox.operators.joins import join_route, zone_labels
+from farebox.session import UNBUFFERED_PARTITIONS
 
 GROUP = ["pickup_date", "pickup_loc", "dropoff_loc"]
 
@@ -43,8 +44,13 @@ def update_route_summary(spark: SparkSession, path: str, table: str, zones: Data
 
 
 def route_summary(spark: SparkSession, table: str) -> DataFrame:
-    """The current summary: the group, ``trips``, ``total_amount`` and ``max_trip_distance``."""
-    return spark.table(table).groupBy(*GROUP).agg(
+    """The current summary: the group, ``trips``, ``total_amount`` and ``max_trip_distance``.
+
+    Most groups have a single part. Merging before the shuffle would only make
+    each task hold nearly every group it reads, so parts are shuffled first.
+    """
+    parts = spark.table(table).repartition(UNBUFFERED_PARTITIONS, *GROUP)
+    return parts.groupBy(*GROUP).agg(
         F.sum("trips").alias("trips"), dollars(F.sum("total_cents")).alias("total_amount"),
         F.max("max_trip_distance").alias("max_trip_distance"),
     )

@@ -14,6 +14,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Up to this many partitions, Spark writes shuffled rows straight to disk. Beyond it, each task collects its rows in memory first.
+UNBUFFERED_PARTITIONS = 200
 _RUN_DATABASES: dict[int, str] = {}
 _BLOCKS: ContextVar[tuple[list[str], ...]] = ContextVar("open intermediate_files blocks", default=())  # folders made in each
 

@@ -76,6 +76,17 @@ def test_a_stopped_compaction_is_finished_by_the_next(spark, monkeypatch):
     assert compact.compact_table(spark, table, ["pickup"]) == [] and rows(spark.table(table)) == before
 
 
+def test_reading_a_summary_merges_no_parts_before_the_shuffle(spark):
+    table = new_table(spark)
+    parts = [(dt.date(2025, 11, 1), "Pier", "Park", n, 100 * n, float(n), name) for n, name in ((1, "a"), (2, "b"))]
+    columns = "pickup_date date, pickup_loc string, dropoff_loc string, trips long, total_cents long, max_trip_distance double, source_file string"
+    spark.createDataFrame(parts, columns).write.partitionBy("source_file").saveAsTable(table)
+    found = summaries.route_summary(spark, table)
+    merged, _, read = found._jdf.queryExecution().executedPlan().toString().partition("Exchange")
+    assert "Aggregate" in merged and read and "Aggregate" not in read
+    assert [tuple(r) for r in found.collect()] == [(dt.date(2025, 11, 1), "Pier", "Park", 3, 3.0, 2.0)]
+
+
 def test_a_summary_reads_only_the_delivered_file_and_survives_a_failure(spark):
     table, read = new_table(spark), []
     zones = spark.createDataFrame([(1, "North", "Pier"), (2, "North", "Pier")], "LocationID long, Borough string, Zone string")
